@@ -179,7 +179,8 @@ def stage_event_members(events: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- commits
 
 
-def _event_commits(events: DataFrame, outer: bool = False) -> DataFrame:
+def _event_commits(events: DataFrame, outer: bool = False,
+                   extra: list[Column] | None = None) -> DataFrame:
     pr = F.col(PR)
     explode = F.explode_outer if outer else F.explode
     return events.select(
@@ -187,6 +188,7 @@ def _event_commits(events: DataFrame, outer: bool = False) -> DataFrame:
         parse_utc("created_at").alias("event_at"),
         event_number("id").alias("event_num"),
         pr["id"].alias("pull_request_id"),
+        *(extra or []),
         explode(pr["commits_list"]).alias("c"))
 
 
@@ -214,9 +216,11 @@ def commit_file_rows(events: DataFrame, extra: list[Column] | None = None,
     """(event, commit, file, parent) rows; a commit without files keeps one row
     with null file fields and one without parents a row with parent ordinal 0.
     With ``keep_eventless`` an event without commits also keeps one row."""
-    base = _event_commits(events, outer=keep_eventless)
+    base = _event_commits(events, outer=keep_eventless, extra=extra)
     cols = [
         "event_id", "event_at", "event_num", "pull_request_id",
+        *[c for c in base.columns if c not in ("event_id", "event_at", "event_num",
+                                                "pull_request_id", "c")],
         F.col("c.sha").alias("commit_sha"),
         F.col("c.commit.committer.date").alias("committer_date"),
         F.col("c.author.id").alias("author_user_id"),
@@ -224,8 +228,6 @@ def commit_file_rows(events: DataFrame, extra: list[Column] | None = None,
         F.posexplode_outer("c.files").alias("file_ordinal", "f"),
         F.col("c.parents").alias("__parents"),
     ]
-    if extra:
-        cols += extra
     with_files = base.select(*cols)
     rows = with_files.select(
         *[c for c in with_files.columns if c not in ("f", "__parents")],
