@@ -66,8 +66,8 @@ def stage_organizations(spark, data_dir):
 
 
 def stage_pull_request_events(spark, data_dir):
-    return staging.stage_pull_request_events(_events(spark, data_dir)).select(
-        *staging.STAGED_EVENT_COLUMNS)
+    return staging.stage_pull_request_events(_events(spark, data_dir),
+                                             staging.STAGED_EVENT_COLUMNS)
 
 
 def stage_event_members(spark, data_dir):

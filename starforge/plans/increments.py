@@ -86,7 +86,7 @@ def quarantine_batch(lines: DataFrame, state_root: str) -> None:
 
 def staged_event_rows(events: DataFrame) -> DataFrame:
     """The staged event columns of typed events, one row per event id."""
-    return staging.stage_pull_request_events(events).select(*staging.STAGED_EVENT_COLUMNS)
+    return staging.stage_pull_request_events(events, staging.STAGED_EVENT_COLUMNS)
 
 
 def load_event_batch_incremental(staged_events: DataFrame, lines: DataFrame,
@@ -193,3 +193,12 @@ def events_in_window(events: DataFrame, start: str | None = None, stop: str | No
         cond = cond & (t < F.to_timestamp(F.lit(stop)))
     return events.filter(cond)
 
+
+def upsert_dimension(current: DataFrame, updates: DataFrame, key: list[str], fixed: list[str],
+                     table_dir: str) -> DataFrame:
+    """Merge ``updates`` into ``current`` (see :func:`merge_dimension`), publish
+    the result as a new version under ``table_dir`` and return it read back."""
+    merged = merge_dimension(current, updates.select(*current.columns), key, fixed)
+    folder = publish(merged, table_dir)
+    return current.sparkSession.read.parquet(folder)
+

@@ -151,9 +151,14 @@ STAGED_EVENT_COLUMNS = ("event_id", "event_at", "action", "pull_request_id", "ac
                         "repo_id", "org_id")
 
 
-def stage_pull_request_events(events: DataFrame) -> DataFrame:
-    """One flat row per distinct event id with its PR snapshot's scalar fields."""
-    return dedupe_by_key(events.select(*event_columns()), ["event_id"])
+def stage_pull_request_events(events: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One flat row per distinct event id with its PR snapshot's scalar fields
+    (or only ``columns``). Conflicting copies of an id keep the smallest row
+    over the kept columns."""
+    rows = events.select(*event_columns())
+    if columns:
+        rows = rows.select(*columns)
+    return dedupe_by_key(rows, ["event_id"])
 
 
 # ---------------------------------------------------------------- members
