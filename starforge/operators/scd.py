@@ -25,20 +25,28 @@ def one_per_key(dim: DataFrame, key: Sequence[str], pk: str = "pk_id") -> DataFr
 
 
 def fresh_keys(new: DataFrame, taken: DataFrame, key: Sequence[str], pk: str = "pk_id") -> DataFrame:
-    """Give each new member a hash key of its natural key that is not in
-    ``taken`` (a one-column table of keys in use); a rare collision is rehashed
-    with a salt, round after round, until none is left."""
+    """Give each new member a hash key of its natural key that is neither in
+    ``taken`` (a one-column table of keys in use) nor held by another new
+    member; a rare clash is rehashed with a salt, round after round.
+
+    The candidates are persisted once, so each round's check reads them
+    instead of recomputing the plan that produced them.
+    """
     taken = taken.select(F.col(pk).alias("__taken")).distinct()
-    out = new.withColumn(pk, hash_key(*key))
+    out = new.withColumn(pk, hash_key(*key)).persist()
     for round_no in range(1, MAX_REKEY_ROUNDS + 1):
-        clash = (out.join(taken, out[pk] == taken["__taken"], "left_semi")
-                 .select(*key).withColumn("__clash", F.lit(True)))
+        in_use = out.join(taken, out[pk] == taken["__taken"], "left_semi").select(*key)
+        doubled = (out.groupBy(pk).agg(F.count("*").alias("__n")).filter("__n > 1")
+                   .join(out, pk).select(*key))
+        clash = in_use.unionByName(doubled).distinct().withColumn("__clash", F.lit(True))
         if clash.limit(1).count() == 0:
             return out
-        out = (out.join(clash, list(key), "left")
-               .withColumn(pk, F.when(F.col("__clash"), hash_key(*key, salt=str(round_no)))
-                           .otherwise(F.col(pk)))
-               .drop("__clash"))
+        salted = (out.join(clash, list(key), "left")
+                  .withColumn(pk, F.when(F.col("__clash"), hash_key(*key, salt=str(round_no)))
+                              .otherwise(F.col(pk)))
+                  .drop("__clash").persist())
+        out.unpersist()
+        out = salted
     raise RuntimeError("could not find free surrogate keys")
 
 
@@ -58,13 +66,20 @@ def merge_dimension(current: DataFrame, updates: DataFrame, key: Sequence[str],
     keep = set(key) | set(fixed) | {pk}
     c, u = cur.alias("c"), upd.alias("u")
     cond = [F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")) for k in key]
-    joined = c.join(u, cond, "full_outer")
     in_cur = F.col(f"c.{pk}").isNotNull()
     in_upd = F.col(f"u.{pk}").isNotNull()
-    both = joined.filter(in_cur & in_upd).select(
-        *[(F.col(f"c.{n}") if n in keep else F.col(f"u.{n}")).alias(n) for n in cols])
-    only_cur = joined.filter(in_cur & ~in_upd).select(*[F.col(f"c.{n}").alias(n) for n in cols])
-    only_upd = joined.filter(~in_cur & in_upd).select(*[F.col(f"u.{n}").alias(n) for n in cols])
-    inserted = fresh_keys(only_upd.drop(pk), current.select(pk), key, pk).select(*cols)
-    merged = both.unionByName(only_cur).unionByName(inserted)
-    return add_unknown_member(merged, overrides=unknown_overrides)
+
+    def pick(n: str):
+        if n in keep:
+            return F.when(in_cur, F.col(f"c.{n}")).otherwise(F.col(f"u.{n}")).alias(n)
+        return F.when(in_upd, F.col(f"u.{n}")).otherwise(F.col(f"c.{n}")).alias(n)
+
+    # One full outer join decides every member; it is persisted because the
+    # kept and the inserted members are read from it separately.
+    joined = (c.join(u, cond, "full_outer")
+              .select(*[pick(n) for n in cols], in_cur.alias("__kept"))
+              .persist())
+    kept = joined.filter("__kept").drop("__kept")
+    fresh = joined.filter(~F.col("__kept")).drop("__kept", pk)
+    inserted = fresh_keys(fresh, current.select(pk), key, pk).select(*cols)
+    return add_unknown_member(kept.unionByName(inserted), overrides=unknown_overrides)

@@ -61,7 +61,12 @@ def _empty_if_null(arr: Column) -> Column:
 
 def stage_users(events: DataFrame) -> DataFrame:
     """Every user profile snapshot carried by events, from nine roles, as one flat
-    table of the 32 user fields; identical profiles collapse to one row."""
+    table of the 32 user fields; identical profiles collapse to one row.
+
+    All nine roles come from one scan: each event yields an array of its
+    profiles, which is exploded once. The distinct is combined on the map side,
+    so a hot account's identical profiles shrink per task before the shuffle.
+    """
     pr = F.col(PR)
     singles = F.array(
         _full(F.col("actor")),
