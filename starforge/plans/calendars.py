@@ -63,7 +63,7 @@ def refresh_date_dimension(dim: DataFrame) -> DataFrame:
     put back exactly one unknown member; idempotent."""
     spark = dim.sparkSession
     known = (dim.filter(F.col("date_key") != "-1")
-             .select(F.to_date("date", "yyyy-MM-dd").alias("d"))
+             .select(F.try_to_date("date", "yyyy-MM-dd").alias("d"))
              .filter(F.col("d").isNotNull()).distinct())
     days = add_calendar_attributes(known)
     out = days.select(
