@@ -11,17 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.session import checkpoint_dir
+from starforge.session import cut_lineage
 
 MAX_ROUNDS = 200
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoint a round's result and give its columns fresh identities, so
-    that later rounds can join and union it with its own ancestors."""
-    checkpoint_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    return saved.select(*[F.col(c).alias(c) for c in saved.columns])
+    return cut_lineage(df)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

@@ -41,13 +41,24 @@ def lookup_key(fact: DataFrame, dim: DataFrame, on: Mapping[str, str], out: str,
     proj = dim.select(*[F.col(d).alias(f"{alias}_{i}") for i, d in enumerate(on.values())],
                       F.col(key).alias(alias))
     proj = checked_broadcast(proj, broadcast_rows)
+    keyed = fact
     cond = None
+    types = dict(fact.dtypes)
     for i, f in enumerate(on.keys()):
-        c = fact[f] == proj[f"{alias}_{i}"]
+        probe = F.col(f)
+        if types[f] in ("bigint", "int", "smallint", "tinyint"):
+            # A null id never matches; spread nulls over many values so they
+            # do not all land in one task of a shuffle join.
+            spread = -(F.lit(2) + F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns[:3]]),
+                                         F.lit(1 << 20)))
+            keyed = keyed.withColumn(f"{alias}_probe{i}", F.coalesce(probe, spread.cast(types[f])))
+            c = (F.col(f"{alias}_probe{i}") == proj[f"{alias}_{i}"]) & F.col(f).isNotNull()
+        else:
+            c = (probe == proj[f"{alias}_{i}"])
         cond = c if cond is None else cond & c
-    joined = fact.join(proj, cond, "left")
+    joined = keyed.join(proj, cond, "left")
     return joined.select(
-        *[fact[c] for c in fact.columns],
+        *[F.col(c) for c in fact.columns],
         F.coalesce(F.col(alias), F.lit(missing).cast("bigint")).alias(out))
 
 

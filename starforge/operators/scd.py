@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.keys import add_unknown_member, hash_key, latest_by
+from starforge.session import cut_lineage
 
 MAX_REKEY_ROUNDS = 8
 
@@ -29,11 +30,11 @@ def fresh_keys(new: DataFrame, taken: DataFrame, key: Sequence[str], pk: str = "
     ``taken`` (a one-column table of keys in use) nor held by another new
     member; a rare clash is rehashed with a salt, round after round.
 
-    The candidates are persisted once, so each round's check reads them
+    The candidates are checkpointed once, so each round's check reads them
     instead of recomputing the plan that produced them.
     """
     taken = taken.select(F.col(pk).alias("__taken")).distinct()
-    out = new.withColumn(pk, hash_key(*key)).persist()
+    out = cut_lineage(new.withColumn(pk, hash_key(*key)))
     for round_no in range(1, MAX_REKEY_ROUNDS + 1):
         in_use = out.join(taken, out[pk] == taken["__taken"], "left_semi").select(*key)
         doubled = (out.groupBy(pk).agg(F.count("*").alias("__n")).filter("__n > 1")
@@ -41,12 +42,11 @@ def fresh_keys(new: DataFrame, taken: DataFrame, key: Sequence[str], pk: str = "
         clash = in_use.unionByName(doubled).distinct().withColumn("__clash", F.lit(True))
         if clash.limit(1).count() == 0:
             return out
-        salted = (out.join(clash, list(key), "left")
-                  .withColumn(pk, F.when(F.col("__clash"), hash_key(*key, salt=str(round_no)))
-                              .otherwise(F.col(pk)))
-                  .drop("__clash").persist())
-        out.unpersist()
-        out = salted
+        out = cut_lineage(out.join(clash, list(key), "left")
+                          .withColumn(pk, F.when(F.col("__clash"),
+                                                 hash_key(*key, salt=str(round_no)))
+                                      .otherwise(F.col(pk)))
+                          .drop("__clash"))
     raise RuntimeError("could not find free surrogate keys")
 
 
@@ -61,8 +61,10 @@ def merge_dimension(current: DataFrame, updates: DataFrame, key: Sequence[str],
     column from ``updates``. The result has exactly one unknown member.
     """
     cols = current.columns
-    cur = one_per_key(current, key, pk)
-    upd = one_per_key(updates, key, pk)
+    # Both sides are written out first: the merge then plans over two stored
+    # tables instead of over the (large) plans that built them.
+    cur = cut_lineage(one_per_key(current, key, pk))
+    upd = cut_lineage(one_per_key(updates, key, pk))
     keep = set(key) | set(fixed) | {pk}
     c, u = cur.alias("c"), upd.alias("u")
     cond = [F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")) for k in key]
@@ -74,11 +76,10 @@ def merge_dimension(current: DataFrame, updates: DataFrame, key: Sequence[str],
             return F.when(in_cur, F.col(f"c.{n}")).otherwise(F.col(f"u.{n}")).alias(n)
         return F.when(in_upd, F.col(f"u.{n}")).otherwise(F.col(f"c.{n}")).alias(n)
 
-    # One full outer join decides every member; it is persisted because the
+    # One full outer join decides every member; it is checkpointed because the
     # kept and the inserted members are read from it separately.
-    joined = (c.join(u, cond, "full_outer")
-              .select(*[pick(n) for n in cols], in_cur.alias("__kept"))
-              .persist())
+    joined = cut_lineage(c.join(u, cond, "full_outer")
+                         .select(*[pick(n) for n in cols], in_cur.alias("__kept")))
     kept = joined.filter("__kept").drop("__kept")
     fresh = joined.filter(~F.col("__kept")).drop("__kept", pk)
     inserted = fresh_keys(fresh, current.select(pk), key, pk).select(*cols)

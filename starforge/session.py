@@ -17,6 +17,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Plans over the nested event schema carry long chains of labelled,
+    # hashed columns; inferring constraints over them costs more planning time
+    # and driver memory than the not-null filters it could add. Lookups filter
+    # null keys themselves.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -55,3 +60,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint folder for a job's own tables."""
     return os.path.join(checkpoint_dir(spark), "starforge", *parts)
+
+
+def cut_lineage(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    The lineage is cut, so later rounds or readers neither recompute its plan
+    nor keep it in memory, and a lost executor's work is re-read from storage.
+    Columns get fresh identities, so the result can be joined or unioned with
+    the plan it came from.
+    """
+    from pyspark.sql import functions as F
+
+    checkpoint_dir(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    return saved.select(*[F.col(c).alias(c) for c in saved.columns])
+

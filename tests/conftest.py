@@ -26,6 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
                .appName("starforge-tests")
                .config("spark.sql.shuffle.partitions", "4")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", str(checkpoints))
                .getOrCreate())
