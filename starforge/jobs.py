@@ -27,12 +27,19 @@ from starforge.plans import warehouse as wh
 from starforge.session import configure, work_dir
 from starforge.sources import event_lines as lines_src
 from starforge.sources.io import read_events, read_tables, source_path
+from starforge.sources.schema import COMMIT_PATCH_SCHEMA, COMMIT_SCHEMA, EVENT_SCHEMA
 from starforge.streaming import jobs as streams
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _events(spark: SparkSession, data_dir: str, schema=None) -> DataFrame:
     configure(spark)
-    return read_events(spark, source_path(data_dir, "pr_events"))
+    return read_events(spark, source_path(data_dir, "pr_events"),
+                       schema if schema is not None else EVENT_SCHEMA)
+
+
+def _commit_events(spark: SparkSession, data_dir: str, patches: bool = False) -> DataFrame:
+    """Events read with only the leaves commit- and file-level jobs use."""
+    return _events(spark, data_dir, COMMIT_PATCH_SCHEMA if patches else COMMIT_SCHEMA)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +57,20 @@ def _root(spark: SparkSession, data_dir: str, job: str) -> str:
     return work_dir(spark, job, tag)
 
 
+def _layers(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    root = _root(spark, data_dir, "layers")
+    return os.path.join(root, "staging"), os.path.join(root, "presentation")
+
+
 def _warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return wh.ensure_warehouse(_events(spark, data_dir), _root(spark, data_dir, "warehouse"))
+    """The warehouse of ``data_dir``, built by :func:`build_warehouse` once and
+    reused by the jobs that read it."""
+    from starforge.sources.io import path_exists
+
+    _, presentation = _layers(spark, data_dir)
+    if not path_exists(spark, os.path.join(presentation, "_BUILT")):
+        build_warehouse(spark, data_dir)
+    return wh.warehouse_tables(spark, presentation)
 
 
 # ---------------------------------------------------------------- staging
@@ -75,15 +94,15 @@ def stage_event_members(spark, data_dir):
 
 
 def stage_event_commits(spark, data_dir):
-    return staging.stage_event_commits(_events(spark, data_dir))
+    return staging.stage_event_commits(_commit_events(spark, data_dir))
 
 
 def stage_commit_files(spark, data_dir):
-    return staging.stage_commit_files(_events(spark, data_dir))
+    return staging.stage_commit_files(_commit_events(spark, data_dir, patches=True))
 
 
 def stage_commits(spark, data_dir):
-    return staging.stage_commits(_events(spark, data_dir))
+    return staging.stage_commits(_commit_events(spark, data_dir))
 
 
 def stage_event_payloads(spark, data_dir):
@@ -122,15 +141,15 @@ def dim_branch(spark, data_dir):
 
 
 def dim_file(spark, data_dir):
-    return dims.dim_file(_events(spark, data_dir))
+    return dims.dim_file(_commit_events(spark, data_dir))
 
 
 def dim_commit(spark, data_dir):
-    return dims.dim_commit(_events(spark, data_dir))
+    return dims.dim_commit(_commit_events(spark, data_dir))
 
 
 def dim_date(spark, data_dir):
-    lo, hi = wh.calendar_years(_events(spark, data_dir))
+    lo, hi = wh.calendar_years(_commit_events(spark, data_dir))
     return cal.dim_date(spark, *cal.year_bounds(lo, hi))
 
 
@@ -179,11 +198,18 @@ def apply_documented_rules(spark, data_dir):
 
 
 def build_warehouse(spark, data_dir):
+    """Stage the feed, then build and publish the twelve star tables."""
+    from starforge.sources.io import path_exists, write_text_marker
+
     events = _events(spark, data_dir)
-    layers = _root(spark, data_dir, "layers")
-    staging_root = os.path.join(layers, "staging")
+    staging_root, presentation = _layers(spark, data_dir)
     wh.stage_raw_events(events, staging_root)
-    return wh.build_warehouse(events, staging_root, os.path.join(layers, "presentation"))
+    counts = wh.build_warehouse(events, staging_root, presentation,
+                                _commit_events(spark, data_dir, patches=True)).collect()
+    marker = os.path.join(presentation, "_BUILT")
+    if not path_exists(spark, marker):
+        write_text_marker(spark, marker, "complete\n")
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
 def export_bi_extracts(spark, data_dir, files: int = 1):
@@ -194,7 +220,7 @@ def export_bi_extracts(spark, data_dir, files: int = 1):
 def register_warehouse_catalog(spark, data_dir, database: str = "pr_warehouse"):
     tables = _warehouse(spark, data_dir)
     del tables
-    return wh.register_warehouse_catalog(spark, _root(spark, data_dir, "warehouse"), database)
+    return wh.register_warehouse_catalog(spark, _layers(spark, data_dir)[1], database)
 
 
 def audit_primary_keys(spark, data_dir):
@@ -253,7 +279,7 @@ def audit_raw_event_quality(spark, data_dir):
 
 
 def classify_file_languages(spark, data_dir):
-    return metrics.classify_file_languages(_events(spark, data_dir))
+    return metrics.classify_file_languages(_commit_events(spark, data_dir))
 
 
 def newer_versions(spark, data_dir, strict: bool = True):
@@ -276,7 +302,7 @@ def latest_snapshot(spark, data_dir):
 
 
 def commit_ancestry_depth(spark, data_dir):
-    return networks.commit_ancestry_depth(_events(spark, data_dir))
+    return networks.commit_ancestry_depth(_commit_events(spark, data_dir))
 
 
 def fork_network_components(spark, data_dir):
@@ -295,11 +321,11 @@ def pull_request_metrics(spark, data_dir):
 
 
 def file_change_metrics(spark, data_dir):
-    return metrics.file_change_metrics(_events(spark, data_dir))
+    return metrics.file_change_metrics(_commit_events(spark, data_dir, patches=True))
 
 
 def lines_changed_by_language(spark, data_dir):
-    return metrics.lines_changed_by_language(_events(spark, data_dir))
+    return metrics.lines_changed_by_language(_commit_events(spark, data_dir))
 
 
 def time_to_merge_by_repo_month(spark, data_dir):
@@ -320,7 +346,7 @@ def assignee_workload(spark, data_dir):
 
 
 def commit_message_quality_by_repo(spark, data_dir):
-    return metrics.commit_message_quality_by_repo(_events(spark, data_dir))
+    return metrics.commit_message_quality_by_repo(_commit_events(spark, data_dir))
 
 
 def activity_by_day_period(spark, data_dir):
@@ -340,11 +366,11 @@ def outcomes_by_author_association(spark, data_dir):
 
 
 def top_repos_by_churn(spark, data_dir):
-    return metrics.top_repos_by_churn(_events(spark, data_dir))
+    return metrics.top_repos_by_churn(_commit_events(spark, data_dir))
 
 
 def top_files_by_change_count(spark, data_dir):
-    return metrics.top_files_by_change_count(_events(spark, data_dir))
+    return metrics.top_files_by_change_count(_commit_events(spark, data_dir))
 
 
 def weekly_pr_throughput(spark, data_dir):
@@ -376,7 +402,7 @@ def top_authors_by_repo(spark, data_dir):
 
 
 def merge_commit_share_by_repo(spark, data_dir):
-    return metrics.merge_commit_share_by_repo(_events(spark, data_dir))
+    return metrics.merge_commit_share_by_repo(_commit_events(spark, data_dir))
 
 
 def approx_distinct_contributors_by_repo_month(spark, data_dir):
@@ -388,7 +414,7 @@ def approx_merge_hours_quantiles(spark, data_dir):
 
 
 def approx_top_changed_files(spark, data_dir):
-    return metrics.approx_top_changed_files(_events(spark, data_dir))
+    return metrics.approx_top_changed_files(_commit_events(spark, data_dir))
 
 
 def sample_events_by_repo(spark, data_dir, fraction: float = 0.01, seed: int = 42):

@@ -271,9 +271,12 @@ def top_repos_by_churn(events: DataFrame, k: int = 10) -> DataFrame:
     churn = (ch.filter(F.col("repo_id").isNotNull()).groupBy("repo_id")
              .agg(F.sum(F.coalesce("additions", zero) + F.coalesce("deletions", zero)).alias("churn")))
     top = churn.orderBy(F.desc("churn"), F.asc("repo_id")).limit(k)
-    names = latest_by(pr_snapshot_rows(events).filter(F.col("repo_id").isNotNull())
-                      .select("repo_id", "repo_full_name", "event_at", "event_num"),
-                      ["repo_id"], NEWEST)
+    pr = F.col(PR)
+    named = events.select(pr["base"]["repo"]["id"].alias("repo_id"),
+                          pr["base"]["repo"]["full_name"].alias("repo_full_name"),
+                          parse_utc("created_at").alias("event_at"),
+                          event_number("id").alias("event_num"))
+    names = latest_by(named.filter(F.col("repo_id").isNotNull()), ["repo_id"], NEWEST)
     w = Window.orderBy(F.desc("churn"), F.asc("repo_id"))
     return (top.join(names, "repo_id", "left")
             .select(F.row_number().over(w).cast("int").alias("rank"), "repo_id",
@@ -453,8 +456,13 @@ def file_change_metrics(events: DataFrame) -> DataFrame:
         (F.col("file_sha").isNotNull() | F.col("filename").isNotNull())
         & (F.col("parent_ordinal") == 0))
     rows = rows.withColumn("committed_ts", parse_utc("committer_date"))
-    names = newest_pr_snapshots(events).select(F.col("pr_id").alias("pull_request_id"),
-                                               "repo_full_name")
+    pr = F.col(PR)
+    named = events.select(pr["id"].alias("pull_request_id"),
+                          pr["base"]["repo"]["full_name"].alias("repo_full_name"),
+                          parse_utc("created_at").alias("event_at"),
+                          event_number("id").alias("event_num"))
+    names = latest_by(named.filter(F.col("pull_request_id").isNotNull()), ["pull_request_id"],
+                      NEWEST).select("pull_request_id", "repo_full_name")
     commit_times = (newest_commits_times(events)
                     .groupBy(F.col("commit_sha").alias("parent_sha"))
                     .agg(F.max("committed_ts").alias("parent_ts")))

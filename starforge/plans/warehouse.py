@@ -124,20 +124,26 @@ def calendar_years(events: DataFrame) -> tuple[int, int]:
 
 
 def build_dimensions(events: DataFrame, root: str, users: DataFrame | None = None,
-                     orgs: DataFrame | None = None) -> dict[str, str]:
-    """Publish the six event dimensions and the two calendars; return folders."""
+                     orgs: DataFrame | None = None,
+                     commit_events: DataFrame | None = None) -> dict[str, str]:
+    """Publish the six event dimensions and the two calendars; return folders.
+
+    ``commit_events`` may be the same events read with only the commit and
+    file leaves (see ``COMMIT_SCHEMA``); the commit-level builders use it.
+    """
     spark = events.sparkSession
+    commit_events = commit_events if commit_events is not None else events
     users = users if users is not None else staging.stage_users(events)
     orgs = orgs if orgs is not None else staging.stage_organizations(events)
-    lo, hi = calendar_years(events)
+    lo, hi = calendar_years(commit_events)
     start, end = calendars.year_bounds(lo, hi)
     builders = {
         "dim_user": lambda: dimensions.dim_user(users),
         "dim_organization": lambda: dimensions.dim_organization(orgs),
         "dim_pull_request": lambda: dimensions.dim_pull_request(events),
         "dim_branch": lambda: dimensions.dim_branch(events),
-        "dim_file": lambda: dimensions.dim_file(events),
-        "dim_commit": lambda: dimensions.dim_commit(events),
+        "dim_file": lambda: dimensions.dim_file(commit_events),
+        "dim_commit": lambda: dimensions.dim_commit(commit_events),
         "dim_date": lambda: calendars.dim_date(spark, start, end),
         "dim_time": lambda: calendars.dim_time(spark),
     }
@@ -153,16 +159,18 @@ def fact_dims(spark: SparkSession, folders: dict[str, str]) -> dict[str, DataFra
 
 
 def build_star(events: DataFrame, root: str, users: DataFrame | None = None,
-               orgs: DataFrame | None = None) -> dict[str, str]:
+               orgs: DataFrame | None = None,
+               commit_events: DataFrame | None = None) -> dict[str, str]:
     """Dimensions, then bridges, then facts, each published under ``root``."""
     spark = events.sparkSession
-    folders = build_dimensions(events, root, users, orgs)
+    commit_events = commit_events if commit_events is not None else events
+    folders = build_dimensions(events, root, users, orgs, commit_events)
     dims = fact_dims(spark, folders)
     later = {
         "bridge_assignees": lambda: facts.bridge_assignees(events, dims["user"]),
         "bridge_reviewers": lambda: facts.bridge_reviewers(events, dims["user"]),
         "fact_pull_request": lambda: facts.fact_pull_request(events, dims),
-        "fact_file_changes": lambda: facts.fact_file_changes(events, dims),
+        "fact_file_changes": lambda: facts.fact_file_changes(commit_events, dims),
     }
     for name, build in later.items():
         folders[name] = publish(build(), os.path.join(root, name))
@@ -173,13 +181,14 @@ def read_staged_users(spark: SparkSession, staging_root: str) -> DataFrame:
     return read_published(spark, os.path.join(staging_root, "users"), schema=USER)
 
 
-def build_warehouse(events: DataFrame, staging_root: str, presentation_root: str) -> DataFrame:
+def build_warehouse(events: DataFrame, staging_root: str, presentation_root: str,
+                    commit_events: DataFrame | None = None) -> DataFrame:
     """Staging to star: read staged users and organizations with declared
     schemas, build and publish the twelve tables, and count them."""
     spark = events.sparkSession
     users = read_staged_users(spark, staging_root)
     orgs = read_published(spark, os.path.join(staging_root, "organizations"))
-    folders = build_star(events, presentation_root, users, orgs)
+    folders = build_star(events, presentation_root, users, orgs, commit_events)
     return counts_frame(spark, [(n, spark.read.parquet(folders[n]).count())
                                 for n in WAREHOUSE_TABLES])
 

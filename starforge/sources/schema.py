@@ -141,3 +141,48 @@ EVENT_SCHEMA = _struct(
 )
 
 USER_FIELD_NAMES = tuple(n for n, _ in SHORT_USER_FIELDS + FULL_USER_EXTRA_FIELDS)
+
+
+def prune_schema(schema: StructType, paths: tuple[str, ...]) -> StructType:
+    """The part of ``schema`` holding only the dotted ``paths`` (lists are
+    walked through transparently; a path naming a struct keeps all of it).
+
+    Reading Parquet with the pruned schema fetches only those leaves, whatever
+    the query does afterwards; the optimizer's own nested pruning stops at
+    generators such as ``explode``.
+    """
+    def keep(dtype: DataType, rest: list[list[str]]) -> DataType:
+        if any(not r for r in rest):
+            return dtype
+        if isinstance(dtype, ArrayType):
+            return ArrayType(keep(dtype.elementType, rest), dtype.containsNull)
+        fields = []
+        for f in dtype.fields:
+            sub = [r[1:] for r in rest if r[0] == f.name]
+            if sub:
+                fields.append(StructField(f.name, keep(f.dataType, sub), f.nullable))
+        return StructType(fields)
+
+    return keep(schema, [p.split(".") for p in paths])
+
+
+_PR = "payload.pull_request"
+_COMMIT = f"{_PR}.commits_list"
+
+# Leaves read by the commit- and file-level jobs (commits, files, parents and
+# the PR context they are reported with). Patch text, by far the largest
+# field, is read only by the jobs that measure it.
+COMMIT_FIELDS = (
+    "id", "created_at", "org.id", "org.type",
+    f"{_PR}.id", f"{_PR}.number", f"{_PR}.state", f"{_PR}.title", f"{_PR}.body",
+    f"{_PR}.locked", f"{_PR}.merged", f"{_PR}.merge_commit_sha", f"{_PR}.author_association",
+    f"{_PR}.created_at", f"{_PR}.base.repo.id", f"{_PR}.base.repo.full_name",
+    f"{_PR}.head.repo.id", f"{_PR}.head.repo.owner.id",
+    f"{_COMMIT}.sha", f"{_COMMIT}.commit.author.date", f"{_COMMIT}.commit.committer.date",
+    f"{_COMMIT}.commit.message", f"{_COMMIT}.commit.comment_count", f"{_COMMIT}.author.id",
+    f"{_COMMIT}.committer.id", f"{_COMMIT}.parents.sha", f"{_COMMIT}.stats",
+    f"{_COMMIT}.files.sha", f"{_COMMIT}.files.filename", f"{_COMMIT}.files.status",
+    f"{_COMMIT}.files.additions", f"{_COMMIT}.files.deletions", f"{_COMMIT}.files.changes",
+)
+COMMIT_SCHEMA = prune_schema(EVENT_SCHEMA, COMMIT_FIELDS)
+COMMIT_PATCH_SCHEMA = prune_schema(EVENT_SCHEMA, COMMIT_FIELDS + (f"{_COMMIT}.files.patch",))
