@@ -27,7 +27,7 @@ from starforge.plans import warehouse as wh
 from starforge.session import configure, work_dir
 from starforge.sources import event_lines as lines_src
 from starforge.sources.io import read_events, read_tables, source_path
-from starforge.sources.schema import COMMIT_PATCH_SCHEMA, COMMIT_SCHEMA, EVENT_SCHEMA
+from starforge.sources.schema import COMMIT_PATCH_SCHEMA, COMMIT_SCHEMA, EVENT_SCHEMA, PR_SCHEMA
 from starforge.streaming import jobs as streams
 
 
@@ -37,6 +37,11 @@ def _events(spark: SparkSession, data_dir: str, schema=None) -> DataFrame:
                        schema if schema is not None else EVENT_SCHEMA)
 
 
+def _pr_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events read with only the pull-request-level leaves the analyses use."""
+    return _events(spark, data_dir, PR_SCHEMA)
+
+
 def _commit_events(spark: SparkSession, data_dir: str, patches: bool = False) -> DataFrame:
     """Events read with only the leaves commit- and file-level jobs use."""
     return _events(spark, data_dir, COMMIT_PATCH_SCHEMA if patches else COMMIT_SCHEMA)
@@ -113,7 +118,7 @@ def stage_event_payloads(spark, data_dir):
     folder = publish(wide, os.path.join(_root(spark, data_dir, "wide"), "event_payloads"))
     back = spark.read.parquet(folder)
     return back.select(*[F.col(src).alias(name)
-                         for name, src in staging.WIDE_CONTRACT_COLUMNS.items()])
+                         for name, src in staging.WIDE_KEY_COLUMNS.items()])
 
 
 def stage_raw_events(spark, data_dir):
@@ -133,7 +138,7 @@ def dim_organization(spark, data_dir):
 
 
 def dim_pull_request(spark, data_dir):
-    return dims.dim_pull_request(_events(spark, data_dir))
+    return dims.dim_pull_request(_pr_events(spark, data_dir))
 
 
 def dim_branch(spark, data_dir):
@@ -187,7 +192,7 @@ def extract_event_facts(spark, data_dir):
 
 
 def extract_pull_request_snapshots(spark, data_dir):
-    return fct.extract_pull_request_snapshots(_events(spark, data_dir))
+    return fct.extract_pull_request_snapshots(_pr_events(spark, data_dir))
 
 
 def apply_documented_rules(spark, data_dir):
@@ -317,7 +322,7 @@ def collaboration_components(spark, data_dir):
 
 
 def pull_request_metrics(spark, data_dir):
-    return metrics.pull_request_metrics(_events(spark, data_dir))
+    return metrics.pull_request_metrics(_pr_events(spark, data_dir))
 
 
 def file_change_metrics(spark, data_dir):
@@ -329,11 +334,11 @@ def lines_changed_by_language(spark, data_dir):
 
 
 def time_to_merge_by_repo_month(spark, data_dir):
-    return metrics.time_to_merge_by_repo_month(_events(spark, data_dir))
+    return metrics.time_to_merge_by_repo_month(_pr_events(spark, data_dir))
 
 
 def cancellation_rate_by_organization(spark, data_dir):
-    return metrics.cancellation_rate_by_organization(_events(spark, data_dir))
+    return metrics.cancellation_rate_by_organization(_pr_events(spark, data_dir))
 
 
 def reviewer_workload(spark, data_dir):
@@ -342,7 +347,7 @@ def reviewer_workload(spark, data_dir):
 
 
 def assignee_workload(spark, data_dir):
-    return metrics.assignee_workload(_events(spark, data_dir))
+    return metrics.assignee_workload(_pr_events(spark, data_dir))
 
 
 def commit_message_quality_by_repo(spark, data_dir):
@@ -350,11 +355,11 @@ def commit_message_quality_by_repo(spark, data_dir):
 
 
 def activity_by_day_period(spark, data_dir):
-    return metrics.activity_by_day_period(_events(spark, data_dir))
+    return metrics.activity_by_day_period(_pr_events(spark, data_dir))
 
 
 def holiday_activity(spark, data_dir):
-    return metrics.holiday_activity(_events(spark, data_dir))
+    return metrics.holiday_activity(_pr_events(spark, data_dir))
 
 
 def user_band_distribution(spark, data_dir):
@@ -362,7 +367,7 @@ def user_band_distribution(spark, data_dir):
 
 
 def outcomes_by_author_association(spark, data_dir):
-    return metrics.outcomes_by_author_association(_events(spark, data_dir))
+    return metrics.outcomes_by_author_association(_pr_events(spark, data_dir))
 
 
 def top_repos_by_churn(spark, data_dir):
@@ -374,15 +379,15 @@ def top_files_by_change_count(spark, data_dir):
 
 
 def weekly_pr_throughput(spark, data_dir):
-    return metrics.weekly_pr_throughput(_events(spark, data_dir))
+    return metrics.weekly_pr_throughput(_pr_events(spark, data_dir))
 
 
 def open_pr_backlog_daily(spark, data_dir):
-    return metrics.open_pr_backlog_daily(_events(spark, data_dir))
+    return metrics.open_pr_backlog_daily(_pr_events(spark, data_dir))
 
 
 def cross_repo_pr_share(spark, data_dir):
-    return metrics.cross_repo_pr_share(_events(spark, data_dir))
+    return metrics.cross_repo_pr_share(_pr_events(spark, data_dir))
 
 
 def repo_license_language_profile(spark, data_dir):
@@ -390,15 +395,15 @@ def repo_license_language_profile(spark, data_dir):
 
 
 def review_request_latency_by_repo(spark, data_dir):
-    return metrics.review_request_latency_by_repo(_events(spark, data_dir))
+    return metrics.review_request_latency_by_repo(_pr_events(spark, data_dir))
 
 
 def bot_share_by_month(spark, data_dir):
-    return metrics.bot_share_by_month(_events(spark, data_dir))
+    return metrics.bot_share_by_month(_pr_events(spark, data_dir))
 
 
 def top_authors_by_repo(spark, data_dir):
-    return metrics.top_authors_by_repo(_events(spark, data_dir))
+    return metrics.top_authors_by_repo(_pr_events(spark, data_dir))
 
 
 def merge_commit_share_by_repo(spark, data_dir):
@@ -406,11 +411,11 @@ def merge_commit_share_by_repo(spark, data_dir):
 
 
 def approx_distinct_contributors_by_repo_month(spark, data_dir):
-    return metrics.approx_distinct_contributors_by_repo_month(_events(spark, data_dir))
+    return metrics.approx_distinct_contributors_by_repo_month(_pr_events(spark, data_dir))
 
 
 def approx_merge_hours_quantiles(spark, data_dir):
-    return metrics.approx_merge_hours_quantiles(_events(spark, data_dir))
+    return metrics.approx_merge_hours_quantiles(_pr_events(spark, data_dir))
 
 
 def approx_top_changed_files(spark, data_dir):
@@ -418,14 +423,14 @@ def approx_top_changed_files(spark, data_dir):
 
 
 def sample_events_by_repo(spark, data_dir, fraction: float = 0.01, seed: int = 42):
-    return metrics.sample_events_by_repo(_events(spark, data_dir), fraction, seed)
+    return metrics.sample_events_by_repo(_pr_events(spark, data_dir), fraction, seed)
 
 
 def predict_merge_outcome(spark, data_dir):
     from starforge.sources.io import _new_version
 
     root = os.path.join(_root(spark, data_dir, "merge_model"), _new_version())
-    return learning.predict_merge_outcome(_events(spark, data_dir), root)
+    return learning.predict_merge_outcome(_pr_events(spark, data_dir), root)
 
 
 # ---------------------------------------------------------------- landed lines and increments

@@ -59,11 +59,11 @@ def audit_foreign_keys(tables: Mapping[str, DataFrame],
 
 
 def audit_columns(tables: Mapping[str, DataFrame],
-                  contract: Mapping[str, Mapping[str, tuple[bool, int | None]]]) -> DataFrame:
+                  declared: Mapping[str, Mapping[str, tuple[bool, int | None]]]) -> DataFrame:
     """Per column: nulls where the column is declared not null, and text longer
-    than its declared width. ``contract`` maps table -> column -> (not_null, width)."""
+    than its declared width. ``declared`` maps table -> column -> (not_null, width)."""
     parts = []
-    for name, cols in contract.items():
+    for name, cols in declared.items():
         df = tables[name]
         aggs = []
         for c, (not_null, width) in cols.items():

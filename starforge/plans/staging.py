@@ -363,7 +363,7 @@ def stage_event_payloads(events: DataFrame) -> DataFrame:
                     F.col("__p.sha").alias("pull_request_commit_parent_sha"))
 
 
-WIDE_CONTRACT_COLUMNS = {
+WIDE_KEY_COLUMNS = {
     "event_id": "event_id",
     "reviewer_id": "pull_request_requested_reviewer.id",
     "assignee_id": "pull_request_assignees_item.id",

@@ -257,7 +257,7 @@ def warehouse_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def warehouse_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    contract = {}
+    declared = {}
     for name in WAREHOUSE_TABLES:
         keys = set(TABLE_KEYS[name])
         cols = {}
@@ -266,8 +266,8 @@ def warehouse_columns(tables: dict[str, DataFrame]) -> DataFrame:
             if isinstance(f.dataType, StringType):
                 width = TEXT_WIDTHS.get(f.name, TEXT_WIDTHS["default"])
             cols[f.name] = (f.name in keys or f.name == "pk_id", width)
-        contract[name] = cols
-    return audit_columns(tables, contract)
+        declared[name] = cols
+    return audit_columns(tables, declared)
 
 
 def check_replay_invariance(events: DataFrame, root_once: str, root_twice: str) -> DataFrame:

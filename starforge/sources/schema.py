@@ -186,3 +186,18 @@ COMMIT_FIELDS = (
 )
 COMMIT_SCHEMA = prune_schema(EVENT_SCHEMA, COMMIT_FIELDS)
 COMMIT_PATCH_SCHEMA = prune_schema(EVENT_SCHEMA, COMMIT_FIELDS + (f"{_COMMIT}.files.patch",))
+
+# Leaves read by the pull-request-level analyses: the event, the PR's scalar
+# fields, its repositories' ids and names, and member ids.
+PR_FIELDS = (
+    "id", "created_at", "repo.id", "actor.id", "org.id", "org.type", "payload.action",
+    f"{_PR}.id", f"{_PR}.number", f"{_PR}.state", f"{_PR}.locked", f"{_PR}.title",
+    f"{_PR}.body", f"{_PR}.merged", f"{_PR}.mergeable", f"{_PR}.created_at",
+    f"{_PR}.updated_at", f"{_PR}.closed_at", f"{_PR}.merged_at", f"{_PR}.author_association",
+    f"{_PR}.additions", f"{_PR}.deletions", f"{_PR}.changed_files", f"{_PR}.commits",
+    f"{_PR}.comments", f"{_PR}.review_comments", f"{_PR}.base.repo.id",
+    f"{_PR}.base.repo.full_name", f"{_PR}.head.repo.id", f"{_PR}.user.id", f"{_PR}.user.type",
+    f"{_PR}.assignee.id", f"{_PR}.assignees.id", f"{_PR}.requested_reviewers.id",
+    f"{_PR}.merge_commit_sha", f"{_PR}.base.repo.stargazers_count",
+)
+PR_SCHEMA = prune_schema(EVENT_SCHEMA, PR_FIELDS)
