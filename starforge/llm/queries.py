@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import quality_rules
+from starforge.llm import personal_data, quality_rules
 from starforge.sources.io import read_tables, source_path
 
 
@@ -24,3 +24,13 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "class_distance", "word_distance")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, digest and list of the personal data spans of every document."""
+    found = personal_data.add_personal_spans(documents(spark, data_dir, "doc_id", "text"))
+    ranks = F.transform("form_spans", lambda s: s["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, i))).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(personal_data.FORMS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("form_spans")), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("personal_spans")).alias("spans"))
