@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import personal_data, quality_rules
+from starforge.llm import license_scan, personal_data, quality_rules
 from starforge.sources.io import read_tables, source_path
 
 
@@ -34,3 +34,11 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for i, kind in enumerate(personal_data.FORMS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("form_spans")), 256).alias("base_sha256"),
                         personal_data.listed(F.col("personal_spans")).alias("spans"))
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names, by exact phrases and by known notices."""
+    found = license_scan.scan_licenses(documents(spark, data_dir, "doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word",
+                        F.array_join("base_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
