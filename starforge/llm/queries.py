@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import license_scan, personal_data, quality_rules
+from starforge.llm import decontamination, license_scan, personal_data, quality_rules
 from starforge.sources.io import read_tables, source_path
 
 
@@ -42,3 +42,13 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_base", "first_word", "last_word",
                         F.array_join("base_labels", ",").alias("base_labels"),
                         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which of its items."""
+    found = decontamination.find_benchmark_text(
+        documents(spark, data_dir, "doc_id", "text"), read_tables(spark, source_path(data_dir, "benchmark")))
+    return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"), "near_items")
