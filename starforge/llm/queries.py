@@ -7,10 +7,15 @@ toxic). Every job reads its whole table and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+import uuid
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import decontamination, license_scan, personal_data, quality_rules
+from starforge.llm import decontamination, license_scan, personal_data, quality_rules, token_files
+from starforge.session import work_dir
 from starforge.sources.io import read_tables, source_path
 
 
@@ -52,3 +57,11 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.size("hits") > 0).alias("contaminated"), "near_items")
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in the corpus's token files."""
+    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    folder = work_dir(spark, "token_files", uuid.uuid4().hex)
+    token_files.write_tokens(documents(spark, data_dir, "doc_id", "text"), folder, definition)
+    return token_files.read_tokens(spark, folder)
