@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import decontamination, license_scan, personal_data, quality_rules, token_files
+from starforge.llm import decontamination, language_id, license_scan, personal_data, quality_rules, token_files
 from starforge.session import work_dir
 from starforge.sources.io import read_tables, source_path
 
@@ -65,3 +65,11 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_dir(spark, "token_files", uuid.uuid4().hex)
     token_files.write_tokens(documents(spark, data_dir, "doc_id", "text"), folder, definition)
     return token_files.read_tokens(spark, folder)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by a model that has not seen the held-out quarter of them."""
+    docs = documents(spark, data_dir, "doc_id", "text", "lang")
+    fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 4
+    model = language_id.train_language_model(docs.filter(fold != 2))
+    return language_id.predict_language(docs.select("doc_id", (fold == 2).alias("held_out"), "text"), model)

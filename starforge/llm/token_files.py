@@ -29,6 +29,9 @@ from starforge.llm.arrays import lists, slices
 #: Ids in a word and bits of each, by selector; selector 0 is the escape.
 COUNTS = np.array([1, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.int64)
 WIDTHS = np.array([60, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1], np.uint64)
+LIMITS = np.uint64(1) << WIDTHS
+#: For each id of 16 bits, the largest selector whose width it fits.
+SMALL_FITS = np.searchsorted(-WIDTHS.astype(np.int64), -np.ceil(np.log2(np.arange(1 << 16) + 1)), "right") - 1
 BLOCK = 1024
 SEGMENT_IDS = 1 << 18
 
@@ -39,14 +42,17 @@ SEGMENTS = ("part int, part_start long, doc_ids array<long>, lengths array<long>
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """64-bit words for unsigned ids, the first word of each block, and the numbers behind escapes."""
     n, at = len(ids), np.arange(len(ids))
-    left = np.minimum(BLOCK - at % BLOCK, n - at)
-    selector = np.where(ids >> np.uint64(60) > 0, 0, 1)
+    # The largest selector whose width each id fits, and with it runs of ids that fit a selector.
+    fits = np.where(ids < SMALL_FITS.size, SMALL_FITS[np.minimum(ids, SMALL_FITS.size - 1).astype(np.int64)], 0)
+    large = np.flatnonzero(ids >= SMALL_FITS.size)
+    fits[large] = (ids[large, None] < LIMITS[None, 1:]).sum(axis=1)
+    selector = np.minimum(fits, 1)
     for s in range(2, len(COUNTS)):
-        wide = np.append(np.flatnonzero(ids >> WIDTHS[s] > 0), n)
-        if np.diff(wide, prepend=-1).max() <= COUNTS[s]:
-            continue
-        room = np.repeat(wide, np.diff(wide, prepend=-1))[:n] - at
-        selector[np.minimum(room, left) >= COUNTS[s]] = s
+        wide = np.concatenate([[-1], np.flatnonzero(fits < s), [n]])
+        run = np.flatnonzero(np.diff(wide) > COUNTS[s])
+        sizes = wide[run + 1] - wide[run] - COUNTS[s]
+        place = np.arange(int(sizes.sum())) + np.repeat(wide[run] + 1 - (np.cumsum(sizes) - sizes), sizes)
+        selector[place[place % BLOCK <= BLOCK - COUNTS[s]]] = s
 
     # All blocks advance together, a word in each at a time.
     cursor, ends, used = at[::BLOCK].copy(), np.minimum(at[::BLOCK] + BLOCK, n), []
