@@ -20,38 +20,55 @@ def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Connected components of an undirected graph by minimum-label propagation.
+def _to_lowest(links: DataFrame, upward: bool) -> DataFrame:
+    """Re-links the neighbours ``v`` of each node ``u`` to the lowest node among them and ``u``.
+
+    ``upward`` moves only neighbours above ``u``, else those below it and ``u`` itself.
+    """
+    lowest = links.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    moved = links.join(lowest, "u")
+    if upward:
+        moved = moved.filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        moved = moved.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(lowest.toDF("u", "v"))
+    return moved.filter(F.col("u") != F.col("v")).distinct()
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(node, component_id) for each node of an edge table (src, dst), by alternating stars.
+
+    Each round links every node's larger neighbours to its lowest one, then does so
+    with its smaller neighbours, until each component is a star around its lowest
+    node. The number of rounds grows with the logarithm of the component's size, not
+    with its diameter, and no round has more links than the one before.
+    """
+    links = _cut(edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+                 .filter(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+                 .distinct())
+    state = None
+    while True:
+        found = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v").cast("long"))).first()
+        if found == state:
+            break
+        state = found
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        links = _cut(_to_lowest(_to_lowest(both, upward=True), upward=False))
+    return (links.select(F.col("u").alias("node"), F.col("v").alias("component_id"))
+            .unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("component_id")).distinct()))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (either
     direction). Returns (node, component_id, component_size), where the
     component id is the smallest node of the component.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src").isNotNull() & F.col("dst").isNotNull()
-                    & (F.col("src") != F.col("dst")))
-            .distinct())
-    both = _cut(both)
     labels = _cut(nodes.select("node").filter(F.col("node").isNotNull()).distinct()
-                  .withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offers = (both.alias("e").join(labels.alias("l"), F.col("e.src") == F.col("l.node"))
-                  .groupBy(F.col("e.dst").alias("node")).agg(F.min("l.label").alias("offer")))
-        updated = (labels.join(offers, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce(F.col("offer"), F.col("label")) < F.col("label"))
-                           .alias("moved")))
-        updated = _cut(updated)
-        moved = updated.filter("moved").limit(1).count()
-        labels = updated.drop("moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("node", F.col("label").alias("component_id"), "component_size"))
+                  .join(component_roots(edges), "node", "left")
+                  .select("node", F.coalesce("component_id", "node").alias("component_id")))
+    sizes = labels.groupBy("component_id").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component_id").select("node", "component_id", "component_size")
 
 
 def _compose(pairs: DataFrame, group: str, dist: bool) -> DataFrame:
