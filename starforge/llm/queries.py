@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import decontamination, language_id, license_scan, personal_data, quality_rules, token_files
+from starforge.llm import decontamination, language_id, license_scan, ngram_join, personal_data, quality_rules, token_files
 from starforge.session import work_dir
 from starforge.sources.io import read_tables, source_path
 
@@ -73,3 +73,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 4
     model = language_id.train_language_model(docs.filter(fold != 2))
     return language_id.predict_language(docs.select("doc_id", (fold == 2).alias("held_out"), "text"), model)
+
+
+def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of every document, and its number of links to different texts."""
+    docs = documents(spark, data_dir, "doc_id", "text")
+    return ngram_join.add_similar_classes(docs).select("doc_id", "class_id", "n_links")
