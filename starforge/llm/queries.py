@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import decontamination, language_id, license_scan, ngram_join, personal_data, quality_rules, token_files
+from starforge.llm import decontamination, language_id, license_scan, ngram_join, packing, personal_data, quality_rules, token_files
 from starforge.session import work_dir
 from starforge.sources.io import read_tables, source_path
 
@@ -79,3 +79,11 @@ def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of every document, and its number of links to different texts."""
     docs = documents(spark, data_dir, "doc_id", "text")
     return ngram_join.add_similar_classes(docs).select("doc_id", "class_id", "n_links")
+
+
+def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in sequences of 2,048 words that hold no text twice."""
+    docs = documents(spark, data_dir, "doc_id", "text", "source").select(
+        "doc_id", "source", F.size(quality_rules.words(F.col("text"))).cast("long").alias("n_words"),
+        F.xxhash64("text").alias("copies"))
+    return packing.pack_documents(docs, "n_words", "source", "copies")
