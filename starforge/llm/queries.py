@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import decontamination, language_id, license_scan, ngram_join, packing, personal_data, quality_rules, token_files
+from starforge.llm import decontamination, language_id, license_scan, ngram_join, packing, perplexity, personal_data, quality_rules, token_files
 from starforge.session import work_dir
 from starforge.sources.io import read_tables, source_path
 
@@ -87,3 +87,11 @@ def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "source", F.size(quality_rules.words(F.col("text"))).cast("long").alias("n_words"),
         F.xxhash64("text").alias("copies"))
     return packing.pack_documents(docs, "n_words", "source", "copies")
+
+
+def classify_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled good and not toxic."""
+    good = (read_tables(spark, source_path(data_dir, "labels")).filter("quality = 1 AND toxic = 0")
+            .select("doc_id", F.lit(True).alias("trusted")).distinct())
+    docs = documents(spark, data_dir, "doc_id", "text", "lang").join(good, "doc_id", "left")
+    return perplexity.classify_quality(docs.withColumn("trusted", F.coalesce("trusted", F.lit(False))), "trusted")
