@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import decontamination, language_id, license_scan, ngram_join, packing, perplexity, personal_data, quality_rules, token_files
+from starforge.llm import decontamination, language_id, license_scan, ngram_join, packing, passages, perplexity, personal_data, quality_rules, token_files
 from starforge.session import work_dir
 from starforge.sources.io import read_tables, source_path
 
@@ -95,3 +95,8 @@ def classify_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("doc_id", F.lit(True).alias("trusted")).distinct())
     docs = documents(spark, data_dir, "doc_id", "text", "lang").join(good, "doc_id", "left")
     return perplexity.classify_quality(docs.withColumn("trusted", F.coalesce("trusted", F.lit(False))), "trusted")
+
+
+def find_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that each document shares with another."""
+    return passages.shared_passages(documents(spark, data_dir, "doc_id", "text"))
