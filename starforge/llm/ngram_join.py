@@ -128,18 +128,18 @@ def linked_texts(docs: DataFrame, text: str = "text", size: int = 5, threshold:
 
     # Candidates are found by short keys; a clash of those costs a comparison, not a wrong link.
     signed = cut_lineage(texts.mapInArrow(sign, "key binary, bands array<long>")
-                         .select(F.xxhash64("key").alias("node"), "bands").dropDuplicates(["node"]))
+                         .dropDuplicates(["key"]).withColumn("node", F.xxhash64("key")))
     buckets = signed.select("node", F.explode("bands").alias("band")).filter(F.col("band") != 0)
     lowest = buckets.groupBy("band").agg(F.min("node").alias("dst"), F.count("*").alias("n")).filter("n > 1")
     near = component_roots(buckets.join(lowest, "band").select(F.col("node").alias("src"), "dst"))
     sizes = near.groupBy("component_id").agg(F.count("*").alias("n"))
-    near = cut_lineage(near.join(sizes, "component_id").select(
-        "node", F.col("component_id").alias("component"), F.ceil(F.col("n") / block).alias("parts")))
+    near = cut_lineage(near.join(sizes, "component_id").join(signed.select("node", "key"), "node").select(
+        "key", F.col("component_id").alias("component"), F.ceil(F.col("n") / block).alias("parts")))
 
     # Small components share tasks; parts of a large one meet in pairs.
     tasks = max(1, math.ceil(near.count() / block))
-    held = (texts.groupBy("key").agg(F.first("text").alias("text")).withColumn("node", F.xxhash64("key"))
-            .join(near, "node").withColumn("part", F.pmod(F.xxhash64("key", F.lit(1)), "parts")))
+    held = (texts.groupBy("key").agg(F.first("text").alias("text"))
+            .join(near, "key").withColumn("part", F.pmod(F.xxhash64("key", F.lit(1)), "parts")))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.struct(
         F.least("part", other).alias("low"), F.greatest("part", other).alias("high"),
         F.signum(F.col("part") - other).cast("int").alias("side")))
