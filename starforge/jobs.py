@@ -22,12 +22,26 @@ from starforge.plans import calendars as cal
 from starforge.plans import dimensions as dims
 from starforge.plans import facts as fct
 from starforge.plans import increments as inc
-from starforge.plans import learning, metrics, networks, staging
+from starforge.plans import learning, metrics, networks, reviewing, staging
 from starforge.plans import warehouse as wh
 from starforge.session import configure, work_dir
 from starforge.sources import event_lines as lines_src
-from starforge.sources.io import read_events, read_tables, source_path
-from starforge.sources.schema import COMMIT_PATCH_SCHEMA, COMMIT_SCHEMA, EVENT_SCHEMA, PR_SCHEMA
+from starforge.sources.io import (
+    content_version,
+    publish,
+    qualified_path,
+    read_events,
+    read_tables,
+    source_path,
+)
+from starforge.sources.schema import (
+    AUTHOR_SCHEMA,
+    COMMIT_PATCH_SCHEMA,
+    COMMIT_SCHEMA,
+    EVENT_SCHEMA,
+    PR_SCHEMA,
+    PROFILE_SCHEMA,
+)
 from starforge.streaming import jobs as streams
 
 
@@ -42,6 +56,11 @@ def _pr_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events(spark, data_dir, PR_SCHEMA)
 
 
+def _profile_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events read without the files of their commits."""
+    return _events(spark, data_dir, PROFILE_SCHEMA)
+
+
 def _commit_events(spark: SparkSession, data_dir: str, patches: bool = False) -> DataFrame:
     """Events read with only the leaves commit- and file-level jobs use."""
     return _events(spark, data_dir, COMMIT_PATCH_SCHEMA if patches else COMMIT_SCHEMA)
@@ -58,18 +77,23 @@ def _prior_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _root(spark: SparkSession, data_dir: str, job: str) -> str:
-    tag = hashlib.md5(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.md5(qualified_path(spark, data_dir).encode("utf-8")).hexdigest()[:12]
     return work_dir(spark, job, tag)
 
 
+def _feed_root(spark: SparkSession, data_dir: str, job: str) -> str:
+    """A job's folder for the event feed as it is now; a changed feed gets a new one."""
+    return os.path.join(_root(spark, data_dir, job), content_version(spark, source_path(data_dir, "pr_events")))
+
+
 def _layers(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    root = _root(spark, data_dir, "layers")
+    root = _feed_root(spark, data_dir, "layers")
     return os.path.join(root, "staging"), os.path.join(root, "presentation")
 
 
 def _warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The warehouse of ``data_dir``, built by :func:`build_warehouse` once and
-    reused by the jobs that read it."""
+    """The warehouse of ``data_dir``, built by :func:`build_warehouse` once for each
+    state of the feed and reused by the jobs that read it."""
     from starforge.sources.io import path_exists
 
     _, presentation = _layers(spark, data_dir)
@@ -82,20 +106,20 @@ def _warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def stage_users(spark, data_dir):
-    return staging.stage_users(_events(spark, data_dir))
+    return staging.stage_users(_profile_events(spark, data_dir))
 
 
 def stage_organizations(spark, data_dir):
-    return staging.stage_organizations(_events(spark, data_dir))
+    return staging.stage_organizations(_profile_events(spark, data_dir))
 
 
 def stage_pull_request_events(spark, data_dir):
-    return staging.stage_pull_request_events(_events(spark, data_dir),
+    return staging.stage_pull_request_events(_profile_events(spark, data_dir),
                                              staging.STAGED_EVENT_COLUMNS)
 
 
 def stage_event_members(spark, data_dir):
-    return staging.stage_event_members(_events(spark, data_dir))
+    return staging.stage_event_members(_profile_events(spark, data_dir))
 
 
 def stage_event_commits(spark, data_dir):
@@ -112,8 +136,6 @@ def stage_commits(spark, data_dir):
 
 def stage_event_payloads(spark, data_dir):
     """Publish the wide table, then return its key columns read back."""
-    from starforge.sources.io import publish
-
     wide = staging.stage_event_payloads(_events(spark, data_dir))
     folder = publish(wide, os.path.join(_root(spark, data_dir, "wide"), "event_payloads"))
     back = spark.read.parquet(folder)
@@ -123,18 +145,18 @@ def stage_event_payloads(spark, data_dir):
 
 def stage_raw_events(spark, data_dir):
     return wh.stage_raw_events(_events(spark, data_dir),
-                               os.path.join(_root(spark, data_dir, "layers"), "staging"))
+                               _layers(spark, data_dir)[0])
 
 
 # ---------------------------------------------------------------- dimensions, bridges, facts
 
 
 def dim_user(spark, data_dir):
-    return dims.dim_user(staging.stage_users(_events(spark, data_dir)))
+    return dims.dim_user(staging.stage_users(_profile_events(spark, data_dir)))
 
 
 def dim_organization(spark, data_dir):
-    return dims.dim_organization(staging.stage_organizations(_events(spark, data_dir)))
+    return dims.dim_organization(staging.stage_organizations(_profile_events(spark, data_dir)))
 
 
 def dim_pull_request(spark, data_dir):
@@ -142,7 +164,7 @@ def dim_pull_request(spark, data_dir):
 
 
 def dim_branch(spark, data_dir):
-    return dims.dim_branch(_events(spark, data_dir))
+    return dims.dim_branch(_profile_events(spark, data_dir))
 
 
 def dim_file(spark, data_dir):
@@ -181,8 +203,6 @@ def fact_file_changes(spark, data_dir):
 
 def extract_event_facts(spark, data_dir):
     """Publish the member lists beside the join-free fact; return the fact."""
-    from starforge.sources.io import publish
-
     events = _events(spark, data_dir)
     root = _root(spark, data_dir, "event_facts")
     publish(fct.extract_group_lists(events, "assignees"), os.path.join(root, "assignee_groups"))
@@ -196,7 +216,7 @@ def extract_pull_request_snapshots(spark, data_dir):
 
 
 def apply_documented_rules(spark, data_dir):
-    return fct.apply_documented_rules(_events(spark, data_dir))
+    return fct.apply_documented_rules(_profile_events(spark, data_dir))
 
 
 # ---------------------------------------------------------------- pipelines and checks
@@ -206,10 +226,9 @@ def build_warehouse(spark, data_dir):
     """Stage the feed, then build and publish the twelve star tables."""
     from starforge.sources.io import path_exists, write_text_marker
 
-    events = _events(spark, data_dir)
     staging_root, presentation = _layers(spark, data_dir)
-    wh.stage_raw_events(events, staging_root)
-    counts = wh.build_warehouse(events, staging_root, presentation,
+    wh.stage_raw_events(_events(spark, data_dir), staging_root)
+    counts = wh.build_warehouse(_profile_events(spark, data_dir), staging_root, presentation,
                                 _commit_events(spark, data_dir, patches=True)).collect()
     marker = os.path.join(presentation, "_BUILT")
     if not path_exists(spark, marker):
@@ -288,13 +307,13 @@ def classify_file_languages(spark, data_dir):
 
 
 def newer_versions(spark, data_dir, strict: bool = True):
-    cands = dims.repo_candidates(_events(spark, data_dir)).select(
+    cands = dims.repo_candidates(_profile_events(spark, data_dir)).select(
         "repo_id", F.col("pushed_ts").alias("pushed_at"))
     return _newer_versions(cands, "repo_id", "pushed_at", strict)
 
 
 def latest_snapshot(spark, data_dir):
-    r = dims.newest_repos(_events(spark, data_dir))
+    r = dims.newest_repos(_profile_events(spark, data_dir))
     return r.select("repo_id", F.col("repo.full_name").alias("full_name"),
                     F.col("pushed_ts").alias("pushed_at"),
                     F.col("repo.stargazers_count").alias("stargazers_count"),
@@ -311,11 +330,11 @@ def commit_ancestry_depth(spark, data_dir):
 
 
 def fork_network_components(spark, data_dir):
-    return networks.fork_network_components(_events(spark, data_dir))
+    return networks.fork_network_components(_profile_events(spark, data_dir))
 
 
 def collaboration_components(spark, data_dir):
-    return networks.collaboration_components(_events(spark, data_dir))
+    return networks.collaboration_components(_profile_events(spark, data_dir))
 
 
 # ---------------------------------------------------------------- analyses
@@ -445,7 +464,7 @@ def quarantine_bad_event_lines(spark, data_dir):
 
 
 def load_event_batch_incremental(spark, data_dir):
-    staged = staging.stage_pull_request_events(_events(spark, data_dir))
+    staged = staging.stage_pull_request_events(_profile_events(spark, data_dir))
     return inc.load_event_batch_incremental(staged, _lines(spark, data_dir),
                                             _root(spark, data_dir, "event_batches"))
 
@@ -464,7 +483,33 @@ def append_fact_pull_request_increment(spark, data_dir):
     seed = {n: tables[n] for n in inc.DIM_MERGES}
     return inc.append_fact_pull_request_increment(
         tables["fact_pull_request"], seed, _lines(spark, data_dir),
-        _root(spark, data_dir, "fact_increments"))
+        _feed_root(spark, data_dir, "fact_increments"))
+
+
+def refresh_date_dimension(spark, data_dir):
+    """Publish the repaired date dimension beside the one it was made from, and read it back."""
+    configure(spark)
+    prior = read_tables(spark, source_path(data_dir, "date_dim_prior"))
+    return spark.read.parquet(publish(cal.refresh_date_dimension(prior), _root(spark, data_dir, "date_dimension")))
+
+
+# ---------------------------------------------------------------- people and reviews
+
+
+def reviewer_response_by_repo(spark, data_dir):
+    return reviewing.reviewer_response_by_repo(_pr_events(spark, data_dir))
+
+
+def resolve_commit_authors(spark, data_dir):
+    return reviewing.resolve_commit_authors(_profile_events(spark, data_dir))
+
+
+def suggest_reviewers(spark, data_dir):
+    return reviewing.suggest_reviewers(_pr_events(spark, data_dir), _events(spark, data_dir, AUTHOR_SCHEMA))
+
+
+def commit_file_churn_by_language_month(spark, data_dir):
+    return metrics.commit_file_churn_by_language_month(_commit_events(spark, data_dir))
 
 
 # ---------------------------------------------------------------- streams

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from starforge.session import cut_lineage
 
-MAX_ROUNDS = 200
-
 
 def _cut(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
@@ -71,58 +69,51 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "component_id").select("node", "component_id", "component_size")
 
 
-def _compose(pairs: DataFrame, group: str, dist: bool) -> DataFrame:
-    """Paths of two hops made of two known paths (path doubling)."""
-    a, b = pairs.alias("a"), pairs.alias("b")
-    joined = a.join(b, (F.col(f"a.{group}") == F.col(f"b.{group}"))
-                    & (F.col("a.anc") == F.col("b.node")))
-    cols = [F.col(f"a.{group}").alias(group), F.col("a.node").alias("node"),
-            F.col("b.anc").alias("anc")]
-    if dist:
-        cols.append((F.col("a.d") + F.col("b.d")).alias("d"))
-    return joined.select(*cols)
+def _extend(pairs: DataFrame, steps: DataFrame, group: str, length: int) -> DataFrame:
+    """Each of ``pairs`` followed by a path of exactly ``length`` steps."""
+    a, b = pairs.alias("a"), steps.alias("b")
+    return (a.join(b, (F.col(f"a.{group}") == F.col(f"b.{group}")) & (F.col("a.anc") == F.col("b.node")))
+            .select(F.col(f"a.{group}").alias(group), F.col("a.node").alias("node"), F.col("b.anc").alias("anc"),
+                    (F.col("a.d") + length).alias("d")))
 
 
-def dag_depth_and_ancestors(nodes: DataFrame, edges: DataFrame, group: str,
-                            max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def dag_depth_and_ancestors(nodes: DataFrame, edges: DataFrame, group: str) -> DataFrame:
     """Longest distance to a root and number of ancestors of each node, within
     independent groups (one graph per ``group`` value).
 
     ``nodes`` has (group, node); ``edges`` has (group, child, parent) with both
     ends among the group's nodes. A node on a cycle, or reachable from one by
-    following parents, gets null depth and ancestors. Reachability and longest
-    distances are both found by path doubling, so the number of rounds grows
-    with the logarithm of the longest chain.
+    following parents, gets null depth and ancestors.
+
+    Paths of exactly 1, 2, 4, ... steps are kept apart from all ancestors found so
+    far and extend them: a chain takes rounds by the logarithm of its length, and
+    rows by its square, which is what its ancestors number.
     """
-    e = _cut(edges.select(group, F.col("child").alias("node"), F.col("parent").alias("anc"))
-             .distinct())
-    reach = e
-    for _ in range(max_rounds):
-        fresh = _cut(_compose(reach, group, False).distinct()
-                     .join(reach, [group, "node", "anc"], "left_anti"))
-        if fresh.limit(1).count() == 0:
-            break
-        reach = _cut(reach.unionByName(fresh))
-    else:
-        raise RuntimeError("ancestor closure did not converge")
-    cyclic = reach.filter(F.col("node") == F.col("anc")).select(group, "node").distinct()
-    tainted = _cut(reach.join(cyclic.withColumnRenamed("node", "anc"), [group, "anc"])
-                   .select(group, "node").unionByName(cyclic).distinct())
-    dist = _cut(e.join(tainted, [group, "node"], "left_anti").withColumn("d", F.lit(1)))
-    for _ in range(max_rounds):
-        merged = (dist.unionByName(_compose(dist, group, True))
-                  .groupBy(group, "node", "anc").agg(F.max("d").alias("d")))
-        grown = _cut(merged.join(dist.withColumnRenamed("d", "old"), [group, "node", "anc"], "left")
-                     .withColumn("grew", F.col("old").isNull() | (F.col("d") > F.col("old")))
-                     .drop("old"))
-        changed = grown.filter("grew").limit(1).count()
-        dist = grown.drop("grew")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("longest distances did not converge")
-    per_node = dist.groupBy(group, "node").agg(F.max("d").alias("depth"),
-                                               F.count("*").alias("ancestors"))
+    def spread(steps: DataFrame, cyclic: bool) -> DataFrame:
+        """All (node, ancestor) pairs with the longest distance; in graphs with cycles, any distance."""
+        found, length = steps.withColumn("d", F.lit(1)), 1
+        while True:
+            longer = _extend(found, steps, group, length)
+            if cyclic:
+                fresh = _cut(longer.dropDuplicates([group, "node", "anc"]).join(found, [group, "node", "anc"], "left_anti"))
+                if fresh.isEmpty():
+                    return found
+                found = _cut(found.unionByName(fresh))
+            elif steps.isEmpty():
+                return found
+            else:
+                found = _cut(found.unionByName(longer).groupBy(group, "node", "anc").agg(F.max("d").alias("d")))
+            steps = _cut(_extend(steps.withColumn("d", F.lit(0)), steps, group, 0).drop("d").distinct())
+            length *= 2
+
+    links = _cut(edges.select(group, F.col("child").alias("node"), F.col("parent").alias("anc")).distinct())
+    reach = spread(links, cyclic=True)
+    looped = reach.filter(F.col("node") == F.col("anc")).select(group, "node").distinct()
+    tainted = _cut(reach.join(looped.withColumnRenamed("node", "anc"), [group, "anc"])
+                   .select(group, "node").unionByName(looped).distinct())
+    apart = _cut(links.join(tainted, [group, "node"], "left_anti"))
+    per_node = spread(apart, cyclic=False).groupBy(group, "node").agg(
+        F.max("d").alias("depth"), F.count("*").alias("ancestors"))
     out = (nodes.select(group, "node").distinct()
            .join(per_node, [group, "node"], "left")
            .join(tainted.withColumn("bad", F.lit(True)), [group, "node"], "left"))

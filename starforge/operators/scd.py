@@ -9,6 +9,7 @@ by the caller and switched to, since plain Parquet has no MERGE.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 from starforge.operators.keys import add_unknown_member, hash_key, latest_by
 from starforge.session import cut_lineage
 
-MAX_REKEY_ROUNDS = 8
-
 
 def one_per_key(dim: DataFrame, key: Sequence[str], pk: str = "pk_id") -> DataFrame:
     """Known members only, one per natural key: the row with the smallest key."""
@@ -35,7 +34,7 @@ def fresh_keys(new: DataFrame, taken: DataFrame, key: Sequence[str], pk: str = "
     """
     taken = taken.select(F.col(pk).alias("__taken")).distinct()
     out = cut_lineage(new.withColumn(pk, hash_key(*key)))
-    for round_no in range(1, MAX_REKEY_ROUNDS + 1):
+    for round_no in count(1):
         in_use = out.join(taken, out[pk] == taken["__taken"], "left_semi").select(*key)
         doubled = (out.groupBy(pk).agg(F.count("*").alias("__n")).filter("__n > 1")
                    .join(out, pk).select(*key))
@@ -47,23 +46,25 @@ def fresh_keys(new: DataFrame, taken: DataFrame, key: Sequence[str], pk: str = "
                                                  hash_key(*key, salt=str(round_no)))
                                       .otherwise(F.col(pk)))
                           .drop("__clash"))
-    raise RuntimeError("could not find free surrogate keys")
 
 
 def merge_dimension(current: DataFrame, updates: DataFrame, key: Sequence[str],
                     fixed: Sequence[str], pk: str = "pk_id",
-                    unknown_overrides: dict | None = None) -> DataFrame:
+                    unknown_overrides: dict | None = None, keep_rows: bool = False) -> DataFrame:
     """Upsert ``updates`` into ``current`` by natural ``key``.
 
     Members only in ``current`` stay as they are; members only in ``updates``
     are inserted with a free surrogate key; members in both keep ``pk``, the
     key and the ``fixed`` (type 0) columns from ``current`` and take every other
-    column from ``updates``. The result has exactly one unknown member.
+    column from ``updates``. The result has exactly one unknown member, the
+    current one if there is any. Of several current rows with one key the one with
+    the smallest ``pk`` stays; ``keep_rows`` keeps and updates them all, for
+    dimensions that hold a member in several contexts.
     """
     cols = current.columns
     # Both sides are written out first: the merge then plans over two stored
     # tables instead of over the (large) plans that built them.
-    cur = cut_lineage(one_per_key(current, key, pk))
+    cur = cut_lineage(current.filter(F.col(pk) != -1) if keep_rows else one_per_key(current, key, pk))
     upd = cut_lineage(one_per_key(updates, key, pk))
     keep = set(key) | set(fixed) | {pk}
     c, u = cur.alias("c"), upd.alias("u")
@@ -83,4 +84,8 @@ def merge_dimension(current: DataFrame, updates: DataFrame, key: Sequence[str],
     kept = joined.filter("__kept").drop("__kept")
     fresh = joined.filter(~F.col("__kept")).drop("__kept", pk)
     inserted = fresh_keys(fresh, current.select(pk), key, pk).select(*cols)
-    return add_unknown_member(kept.unionByName(inserted), overrides=unknown_overrides)
+    merged = kept.unionByName(inserted)
+    unknown = current.filter(F.col(pk) == -1).limit(1)
+    if unknown_overrides or unknown.isEmpty():
+        return add_unknown_member(merged, overrides=unknown_overrides)
+    return merged.unionByName(unknown)

@@ -59,20 +59,19 @@ def dim_date(spark: SparkSession, start: str, end: str) -> DataFrame:
 
 
 def refresh_date_dimension(dim: DataFrame) -> DataFrame:
-    """Recompute weekday and ISO week of every known day, drop repeated days and
-    put back exactly one unknown member; idempotent."""
-    spark = dim.sparkSession
-    known = (dim.filter(F.col("date_key") != "-1")
-             .select(F.try_to_date("date", "yyyy-MM-dd").alias("d"))
-             .filter(F.col("d").isNotNull()).distinct())
-    days = add_calendar_attributes(known)
-    out = days.select(
-        F.date_format("d", "yyyyMMdd").alias("date_key"),
-        F.date_format("d", "yyyy-MM-dd").alias("date"),
-        "full_date_description", "day_of_week", "calendar_month", "calendar_quarter",
-        "calendar_year", "week_of_year", "holiday_indicator")
-    unknown = dim_date(spark, "2000-01-01", "2000-01-01").filter(F.col("date_key") == "-1")
-    return out.unionByName(unknown)
+    """Recomputes weekday and ISO week of every known day, drops repeated rows and
+    puts back exactly one unknown member (key -1, numbers 0); idempotent.
+
+    All other columns stay as given. Text that is no day gets no weekday or week.
+    """
+    day = F.try_to_date(F.when(F.col("date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("date")), "yyyy-MM-dd")
+    known = (dim.filter(~F.col("date_key").cast("string").eqNullSafe("-1"))
+             .withColumns({"day_of_week": F.date_format(day, "EEEE"), "week_of_year": F.weekofyear(day)}).distinct())
+    # An aggregate without keys gives one row, also over an empty table.
+    unknown = dim.agg(F.count("*")).select(*[
+        F.lit("Undefined" if t == "string" and n != "date_key" else -1 if n == "date_key" else 0).cast(t).alias(n)
+        for n, t in known.dtypes])
+    return known.unionByName(unknown)
 
 
 def time_spine(spark: SparkSession) -> DataFrame:

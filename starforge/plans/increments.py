@@ -195,10 +195,10 @@ def events_in_window(events: DataFrame, start: str | None = None, stop: str | No
 
 
 def upsert_dimension(current: DataFrame, updates: DataFrame, key: list[str], fixed: list[str],
-                     table_dir: str) -> DataFrame:
+                     table_dir: str, keep_rows: bool = False) -> DataFrame:
     """Merge ``updates`` into ``current`` (see :func:`merge_dimension`), publish
     the result as a new version under ``table_dir`` and return it read back."""
-    merged = merge_dimension(current, updates.select(*current.columns), key, fixed)
+    merged = merge_dimension(current, updates.select(*current.columns), key, fixed, keep_rows=keep_rows)
     folder = publish(merged, table_dir)
     return current.sparkSession.read.parquet(folder)
 

@@ -265,6 +265,24 @@ def lines_changed_by_language(events: DataFrame) -> DataFrame:
                  F.count_distinct(F.struct("file_sha", "filename")).alias("files")))
 
 
+def commit_file_churn_by_language_month(events: DataFrame) -> DataFrame:
+    """Lines changed per language and commit month; each changed file counts as its newest event has it."""
+    pr = F.col(PR)
+    listed = events.select(parse_utc("created_at").alias("event_at"), event_number("id").alias("event_num"),
+                           pr["id"].alias("pr_id"), F.posexplode(pr["commits_list"]).alias("commit_place", "c"))
+    files = listed.select("event_at", "event_num", "pr_id", "commit_place", F.col("c.sha").alias("commit_sha"),
+                          month_text(parse_utc("c.commit.committer.date")).alias("commit_month"),
+                          F.posexplode("c.files").alias("file_place", "f"))
+    rows = files.select("*", F.col("f.sha").alias("file_sha"), F.col("f.filename").alias("filename"),
+                        *[F.coalesce(F.col("f")[m], F.lit(0)).alias(m) for m in ("additions", "deletions")]).drop("f")
+    newest = latest_by(rows, ["pr_id", "commit_sha", "file_sha", "filename"],
+                       [*NEWEST, ("commit_place", False), ("file_place", False)])
+    return (newest.groupBy(labelled_language(file_extension("filename")).alias("language"), "commit_month")
+            .agg(F.count("*").alias("file_changes"), F.count_distinct("commit_sha").alias("commits"),
+                 F.sum("additions").alias("additions"), F.sum("deletions").alias("deletions"))
+            .withColumn("lines_changed", F.col("additions") + F.col("deletions")))
+
+
 def top_repos_by_churn(events: DataFrame, k: int = 10) -> DataFrame:
     ch = file_changes(events)
     zero = F.lit(0).cast("bigint")

@@ -10,6 +10,7 @@ replaces the earlier output by publishing a newer version next to it.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 import uuid
 
@@ -100,6 +101,22 @@ def read_published(spark: SparkSession, table_dir: str,
     return read_tables(spark, folder, schema=schema)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The full address of a path, with its file system, whatever the working directory."""
+    fs, jpath, _ = _fs(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
+def content_version(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files of a table; it changes when the table does."""
+    fs, jpath, _ = _fs(spark, path)
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.md5(repr(sorted(found)).encode("utf-8")).hexdigest()[:12]
+
+
 def list_data_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of all files directly inside a folder."""
     fs, path, _ = _fs(spark, folder)

@@ -166,9 +166,26 @@ def prune_schema(schema: StructType, paths: tuple[str, ...]) -> StructType:
     return keep(schema, [p.split(".") for p in paths])
 
 
+def without(schema: StructType, path: str) -> StructType:
+    """``schema`` less the field at the dotted ``path``, through lists as well."""
+    name, _, rest = path.partition(".")
+
+    def less(dtype: DataType) -> DataType:
+        if isinstance(dtype, ArrayType):
+            return ArrayType(less(dtype.elementType), dtype.containsNull)
+        return without(dtype, rest)
+
+    return StructType([StructField(f.name, less(f.dataType), f.nullable) if f.name == name else f
+                       for f in schema.fields if rest or f.name != name])
+
+
 _PR = "payload.pull_request"
 _COMMIT = f"{_PR}.commits_list"
 
+# Everything but the files of commits, whose patches are most of the feed. Jobs on
+# users, members, repositories and events read this.
+PROFILE_SCHEMA = without(EVENT_SCHEMA, f"{_COMMIT}.files")
+
 # Leaves read by the commit- and file-level jobs (commits, files, parents and
 # the PR context they are reported with). Patch text, by far the largest
 # field, is read only by the jobs that measure it.
@@ -187,6 +204,11 @@ COMMIT_FIELDS = (
 COMMIT_SCHEMA = prune_schema(EVENT_SCHEMA, COMMIT_FIELDS)
 COMMIT_PATCH_SCHEMA = prune_schema(EVENT_SCHEMA, COMMIT_FIELDS + (f"{_COMMIT}.files.patch",))
 
+# Files of commits and the accounts behind them.
+AUTHOR_SCHEMA = prune_schema(EVENT_SCHEMA, (
+    "id", "created_at", f"{_PR}.id", f"{_COMMIT}.sha", f"{_COMMIT}.author.id", f"{_COMMIT}.author.type",
+    f"{_COMMIT}.files.filename"))
+
 # Leaves read by the pull-request-level analyses: the event, the PR's scalar
 # fields, its repositories' ids and names, and member ids.
 PR_FIELDS = (

@@ -48,3 +48,24 @@ def test_depth_and_ancestors_with_a_cycle(spark):
     assert got == {(1, "a"): (0, 0), (1, "b"): (1, 1), (1, "c"): (2, 2), (1, "d"): (3, 3),
                    (2, "x"): (None, None), (2, "y"): (None, None), (2, "z"): (None, None),
                    (2, "w"): (0, 0)}
+
+
+def test_a_long_chain_is_one_component(spark):
+    n = 1000
+    edges = spark.range(1, n).selectExpr("id AS src", "id + 1 AS dst")
+    found = connected_components(spark.range(1, n + 1).toDF("node"), edges)
+    assert {(r["component_id"], r["component_size"]) for r in found.collect()} == {(1, n)}
+
+
+def test_depth_and_ancestors_of_a_long_history(spark):
+    rng, n = random.Random(3), 150
+    parents = {i: {i - 1, rng.randrange(max(0, i - 9), i)} if i % 5 == 0 else {i - 1} for i in range(1, n)}
+    ancestors, depth = {0: set()}, {0: 0}
+    for i, above in parents.items():
+        ancestors[i] = above.union(*[ancestors[p] for p in above])
+        depth[i] = 1 + max(depth[p] for p in above)
+    edges = [(1, i, p) for i, above in parents.items() for p in above]
+    out = dag_depth_and_ancestors(spark.createDataFrame([(1, i) for i in range(n)], "g bigint, node bigint"),
+                                  spark.createDataFrame(edges, "g bigint, child bigint, parent bigint"), "g")
+    assert {r["node"]: (r["depth"], r["ancestors"]) for r in out.collect()} == {
+        i: (depth[i], len(ancestors[i])) for i in range(n)}

@@ -19,3 +19,14 @@ def test_merge_keeps_fixed_columns_and_keys(spark):
     assert rows[3]["pk_id"] not in (-1, 10, 11, 12) and rows[3]["pk_id"] >= 0
     again = merge_dimension(merged, updates, ["user_id"], ["user_id", "created_at"])
     assert sorted(again.collect()) == sorted(merged.collect())
+
+
+def test_rows_of_one_member_in_several_contexts_all_stay(spark):
+    schema = "pk_id bigint, sha string, context string, number bigint, stars bigint"
+    current = spark.createDataFrame([(-1, "Undefined", "Undefined", 0, 0), (10, "a", "x", 1, 5), (11, "a", "y", 1, 6)], schema)
+    updates = spark.createDataFrame([(70, "a", "z", 1, 9), (71, "b", "z", 2, 1)], schema)
+    merged = merge_dimension(current, updates, ["sha"], ["context", "number"], keep_rows=True)
+    rows = {r["pk_id"]: tuple(r)[1:] for r in merged.collect()}
+    assert rows[10] == ("a", "x", 1, 9) and rows[11] == ("a", "y", 1, 9)
+    assert rows[-1] == ("Undefined", "Undefined", 0, 0)
+    assert len(rows) == 4
