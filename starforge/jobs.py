@@ -10,6 +10,7 @@ Every job returns a DataFrame; nothing is collected here.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -102,13 +103,27 @@ def _warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return wh.warehouse_tables(spark, presentation)
 
 
+def _stored(job):
+    """The job, with its table published as Parquet and read back."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return spark.read.parquet(publish(job(spark, data_dir), _root(spark, data_dir, job.__name__)))
+    return run
+
+
+def _users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dims.dim_user(staging.stage_users(_profile_events(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- staging
 
 
+@_stored
 def stage_users(spark, data_dir):
     return staging.stage_users(_profile_events(spark, data_dir))
 
 
+@_stored
 def stage_organizations(spark, data_dir):
     return staging.stage_organizations(_profile_events(spark, data_dir))
 
@@ -151,26 +166,32 @@ def stage_raw_events(spark, data_dir):
 # ---------------------------------------------------------------- dimensions, bridges, facts
 
 
+@_stored
 def dim_user(spark, data_dir):
-    return dims.dim_user(staging.stage_users(_profile_events(spark, data_dir)))
+    return _users(spark, data_dir)
 
 
+@_stored
 def dim_organization(spark, data_dir):
     return dims.dim_organization(staging.stage_organizations(_profile_events(spark, data_dir)))
 
 
+@_stored
 def dim_pull_request(spark, data_dir):
     return dims.dim_pull_request(_pr_events(spark, data_dir))
 
 
+@_stored
 def dim_branch(spark, data_dir):
     return dims.dim_branch(_profile_events(spark, data_dir))
 
 
+@_stored
 def dim_file(spark, data_dir):
     return dims.dim_file(_commit_events(spark, data_dir))
 
 
+@_stored
 def dim_commit(spark, data_dir):
     return dims.dim_commit(_commit_events(spark, data_dir))
 
@@ -274,7 +295,7 @@ def audit_join_counts(spark, data_dir):
 
 
 def sorted_table_preview(spark, data_dir, n: int = 10):
-    users = dim_user(spark, data_dir)
+    users = _users(spark, data_dir)
     return users.orderBy("user_id").limit(n).select("user_id", "login", "followers_category")
 
 
@@ -382,7 +403,7 @@ def holiday_activity(spark, data_dir):
 
 
 def user_band_distribution(spark, data_dir):
-    return metrics.user_band_distribution(dim_user(spark, data_dir))
+    return metrics.user_band_distribution(_users(spark, data_dir))
 
 
 def outcomes_by_author_association(spark, data_dir):
@@ -459,6 +480,7 @@ def read_event_lines(spark, data_dir):
     return lines_src.read_event_lines(_lines(spark, data_dir))
 
 
+@_stored
 def quarantine_bad_event_lines(spark, data_dir):
     return lines_src.quarantine_bad_event_lines(_lines(spark, data_dir))
 
@@ -469,13 +491,14 @@ def load_event_batch_incremental(spark, data_dir):
                                             _root(spark, data_dir, "event_batches"))
 
 
+@_stored
 def merge_user_dimension(spark, data_dir):
-    updates = dim_user(spark, data_dir).filter(F.col("pk_id") != -1)
+    updates = _users(spark, data_dir).filter(F.col("pk_id") != -1)
     return inc.merge_user_dimension(_prior_users(spark, data_dir), updates)
 
 
 def user_dimension_changes(spark, data_dir):
-    return inc.user_dimension_changes(_prior_users(spark, data_dir), dim_user(spark, data_dir))
+    return inc.user_dimension_changes(_prior_users(spark, data_dir), _users(spark, data_dir))
 
 
 def append_fact_pull_request_increment(spark, data_dir):
