@@ -1,4 +1,4 @@
-"""Dimension lookups: natural keys to surrogate keys, roles, members, parents.
+"""Dimension lookups: natural keys to surrogate keys, and roles; values of parent rows.
 
 Every dimension has one row per natural key, so a left lookup never changes the
 row count of the fact. A dimension is broadcast only when its row count has been
@@ -80,24 +80,9 @@ def lookup_roles(fact: DataFrame, dim: DataFrame, natural_key: str,
     return out
 
 
-def resolve_members(pairs: DataFrame, dim: DataFrame, member: str, natural_key: str,
-                    out: str, key: str = "pk_id") -> DataFrame:
-    """Inner join of (group, member) pairs to surrogate keys; unknown members drop."""
-    proj = dim.select(F.col(natural_key).alias("__nk"), F.col(key).alias(out))
-    joined = pairs.join(proj, pairs[member] == proj["__nk"], "inner")
-    return joined.drop("__nk", member)
-
-
-def lookup_parent(df: DataFrame, keys: Sequence[str], parent_key: str,
-                  child_key: str, cols: Mapping[str, str]) -> DataFrame:
-    """Left self-join that fetches attributes of each row's parent row.
-
-    The parent side is reduced to one row per (``keys``, ``child_key``) first, so
-    the join cannot fan out; ``cols`` maps parent columns to output names.
-    """
-    parent = (df.select(*keys, F.col(child_key).alias("__pk"),
-                        *[F.col(c).alias(o) for c, o in cols.items()])
-              .dropDuplicates([*keys, "__pk"]))
-    cond = [df[k] == parent[k] for k in keys] + [df[parent_key] == parent["__pk"]]
-    joined = df.join(parent, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], *[parent[o] for o in cols.values()])
+def join_by_text(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Left join by a text column. Rows without the key are spread, so that they
+    don't all land in one task; they match nothing."""
+    spread = F.concat(F.lit("\u0000"), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns[:4]]), F.lit(1 << 20)))
+    keyed = rows.withColumn("__probe", F.coalesce(F.col(key), spread))
+    return keyed.join(values.withColumnRenamed(key, "__probe"), "__probe", "left").drop("__probe")

@@ -41,11 +41,6 @@ def hash_key(*cols: Column | str, salt: str | None = None) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
 
 
-def add_surrogate_key(df: DataFrame, natural_key: Sequence[str], out: str = "pk_id") -> DataFrame:
-    """Prepend a hash surrogate key column computed from ``natural_key``."""
-    return df.select(hash_key(*natural_key).alias(out), *df.columns)
-
-
 def unknown_value(dtype: DataType, text: str = "Undefined", number: int = -1):
     if isinstance(dtype, StringType):
         return F.lit(text)
@@ -100,11 +95,6 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[Column |
             .drop("__rank"))
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Whole-row distinct, optionally over a projection."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def newer_versions(df: DataFrame, key: str, version: str, strict: bool = True) -> DataFrame:
     """Distinct (key, version) pairs whose version is greater (``strict``) or
     greater-or-equal than that of some row with the same key; null keys and

@@ -19,7 +19,7 @@ from starforge.functions.times import (
     time_key,
     time_text,
 )
-from starforge.operators.joins import checked_broadcast, lookup_key, lookup_roles
+from starforge.operators.joins import checked_broadcast, join_by_text, lookup_key, lookup_roles
 from starforge.operators.keys import add_group_key, hash_key, latest_by
 from starforge.plans.dimensions import COMMIT_DIM_COLUMNS, commit_context_rows, commit_key, label_commit_columns
 from starforge.plans.staging import PR, commit_file_rows, dedupe_by_key, event_number
@@ -222,7 +222,7 @@ def fact_file_changes(events: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     rows = lookup_roles(rows, dims["user"], "user_id",
                         {"author_id": "author_user_id", "committer_id": "committer_user_id",
                          "repo_owner_id": "owner_nk"})
-    rows = rows.join(parent_dates(rows), "parent_sha", "left")
+    rows = join_by_text(rows, parent_dates(rows), "parent_sha")
     zero = F.lit(0).cast("bigint")
     child, parent = F.col("committed_ts"), F.col("parent_ts")
     gap = (F.when(parent.isNull(), F.lit(0.0))

@@ -20,6 +20,7 @@ from starforge.functions.times import (
     parse_utc,
     week_start,
 )
+from starforge.operators.joins import join_by_text
 from starforge.operators.keys import latest_by
 from starforge.plans.staging import PR, dedupe_by_key, event_number
 
@@ -487,8 +488,7 @@ def file_change_metrics(events: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("bigint")
     gap = F.when(F.col("parent_ts").isNotNull() & F.col("committed_ts").isNotNull(),
                  hours_between("parent_ts", "committed_ts"))
-    return (rows.join(names, "pull_request_id", "left")
-            .join(commit_times, "parent_sha", "left")
+    return (join_by_text(rows.join(names, "pull_request_id", "left"), commit_times, "parent_sha")
             .groupBy("repo_full_name", month_text("committed_ts").alias("commit_month"))
             .agg(F.count("*").alias("file_changes"),
                  F.coalesce(F.sum(F.coalesce("additions", zero)), zero).alias("additions"),

@@ -22,11 +22,6 @@ def event_number(id_col: Column | str = "id") -> Column:
     return c.try_cast("decimal(38,0)")
 
 
-def newest_first(at: str = "event_at", num: str = "event_num") -> list[tuple[str, bool]]:
-    """Order that puts an entity's newest event first: time, then numeric id."""
-    return [(at, True), (num, True)]
-
-
 def dedupe_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key, deterministically: the smallest of the key's rows.
 
