@@ -305,28 +305,24 @@ def stage_event_payloads(events: DataFrame) -> DataFrame:
     assignee x commit x file x parent, each expansion keeping a row for a null or
     empty list. Event, PR, head and base fields are flattened to prefixed
     columns; milestone and licence stay structs."""
-    from starforge.sources.schema import PULL_REQUEST
+    from starforge.sources.schema import EVENT_SCHEMA, PULL_REQUEST
 
-    pr = F.col(PR)
+    pr, types = F.col(PR), {f.name: f.dataType for f in PULL_REQUEST.fields}
     scalar_pr = [f for f in PULL_REQUEST.fields
                  if f.name not in ("assignees", "requested_reviewers", "commits_list",
                                    "user", "merged_by", "assignee", "head", "base")]
-    head_base = []
-    for side in ("head", "base"):
-        head_base += _flatten(f"pull_request_{side}",
-                              pr[side], dict((f.name, f.dataType) for f in PULL_REQUEST.fields)[side])
+    parts = [c for part in ("user", "merged_by", "assignee", "head", "base")
+             for c in _flatten(f"pull_request_{part}", pr[part], types[part])]
+    around = [c for part in ("actor", "org", "repo")
+              for c in _flatten(part, F.col(part), EVENT_SCHEMA[part].dataType)]
     base = events.select(
         F.col("id").alias("event_id"), F.col("type").alias("event_type"),
         F.col("public").alias("event_public"), F.col("created_at").alias("event_created_at"),
-        F.col("actor.id").alias("actor_id"), F.col("org.id").alias("org_id"),
-        F.col("repo.id").alias("repo_id"), F.col("repo.name").alias("repo_name"),
+        *around,
         F.col("payload.action").alias("payload_action"),
         F.col("payload.number").alias("payload_number"),
         *[pr[f.name].alias(f"pull_request_{f.name}") for f in scalar_pr],
-        pr["user"]["id"].alias("pull_request_user_id"),
-        pr["merged_by"]["id"].alias("pull_request_merged_by_id"),
-        pr["assignee"]["id"].alias("pull_request_assignee_id"),
-        *head_base,
+        *parts,
         date_text(parse_utc(pr["created_at"])).alias("create_at_date_temporal"),
         time_text(parse_utc(pr["created_at"])).alias("create_at_time_temporal"),
         F.explode_outer(pr["requested_reviewers"]).alias("pull_request_requested_reviewer"),
@@ -342,6 +338,10 @@ def stage_event_payloads(events: DataFrame) -> DataFrame:
                  F.col("__c.commit.message").alias("pull_request_commit_message"),
                  F.col("__c.commit.author.date").alias("pull_request_commit_author_date"),
                  F.col("__c.commit.committer.date").alias("pull_request_commit_committer_date"),
+                 *[F.col(f"__c.commit.{who}.{what}").alias(f"pull_request_commit_{who}_{what}")
+                   for who in ("author", "committer") for what in ("name", "email")],
+                 F.col("__c.commit.comment_count").alias("pull_request_commit_comment_count"),
+                 F.col("__c.commit.verification").alias("pull_request_commit_verification"),
                  F.col("__c.author.id").alias("pull_request_commit_author_id"),
                  F.col("__c.committer.id").alias("pull_request_commit_committer_id"),
                  F.col("__c.stats.total").alias("pull_request_commit_stats_total"),
