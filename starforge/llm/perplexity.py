@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -135,19 +136,35 @@ def score_perplexity(docs: DataFrame, chances: DataFrame, text: str, shard_rows:
                           ).drop("log_sum", "n_grams")
 
 
-def classify_quality(docs: DataFrame, trusted: str, text: str = "text", lang: str = "lang",
-                     quantile: float = 0.995) -> DataFrame:
+def texts_of(docs: DataFrame, ids: DataFrame, doc_id: str, text: str, shard_rows: int = 1_000_000) -> DataFrame:
+    """Texts of the documents whose id is in ``ids``, without a shuffle of texts.
+
+    The ids go to all tasks, in shards of at most some ``shard_rows``; each takes a scan.
+    """
+    shards = max(1, math.ceil(ids.count() / shard_rows))
+    name = ids.columns[0]
+    found = [docs.select(doc_id, text).join(
+        F.broadcast(ids.filter(F.pmod(F.xxhash64(name), F.lit(shards)) == shard)), F.col(doc_id) == F.col(name), "left_semi")
+        for shard in range(shards)]
+    return reduce(DataFrame.unionByName, found)
+
+
+def classify_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", lang: str = "lang",
+                     doc_id: str = "doc_id", quantile: float = 0.995) -> DataFrame:
     """Replaces the text by ``perplexity``, ``max_perplexity`` (of its language) and ``kept``.
 
-    ``trusted`` names a boolean column; the model learns from all rows where it is true.
+    ``trusted`` has the ids of the documents that the model learns from, in a column
+    named as in ``docs``.
     """
-    counts = cut_lineage(ngram_counts(docs.filter(F.col(trusted)), text))
+    sure = trusted.select(F.col(doc_id).alias("sure_id")).distinct()
+    is_sure = F.col(doc_id) == F.col("sure_id")
+    counts = cut_lineage(ngram_counts(texts_of(docs, sure, doc_id, text), text))
     chances = ngram_chances(counts, ngram_counts(docs, text))
     scored = cut_lineage(score_perplexity(docs.drop("max_perplexity", "kept"), chances, text))
-    sure = scored.filter(F.col(trusted))
+    known = scored.join(sure, is_sure, "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
-    limits = sure.groupBy(F.col(lang).alias("of")).agg(limit.alias("own"))
-    everywhere = sure.agg(limit).first()[0]
+    limits = known.groupBy(F.col(lang).alias("of")).agg(limit.alias("own"))
+    everywhere = known.agg(limit).first()[0]
     return (scored.join(limits, F.col(lang).eqNullSafe(F.col("of")), "left")
             .withColumn("max_perplexity", F.coalesce("own", F.lit(everywhere).cast("double"))).drop("of", "own")
             .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False))))

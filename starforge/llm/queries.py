@@ -91,10 +91,8 @@ def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of those labelled good and not toxic."""
-    good = (read_tables(spark, source_path(data_dir, "labels")).filter("quality = 1 AND toxic = 0")
-            .select("doc_id", F.lit(True).alias("trusted")).distinct())
-    docs = documents(spark, data_dir, "doc_id", "text", "lang").join(good, "doc_id", "left")
-    return perplexity.classify_quality(docs.withColumn("trusted", F.coalesce("trusted", F.lit(False))), "trusted")
+    good = read_tables(spark, source_path(data_dir, "labels")).filter("quality = 1 AND toxic = 0")
+    return perplexity.classify_quality(documents(spark, data_dir, "doc_id", "text", "lang"), good)
 
 
 def find_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,16 +57,22 @@ def test_shards_give_the_same_perplexity(languages):
     assert one == pytest.approx(many)
 
 
+def test_texts_by_id_in_shards(languages):
+    ids = languages.filter("doc_id % 3 = 0").select(F.col("doc_id").alias("id"))
+    for shard_rows in (1_000, 10):
+        found = perplexity.texts_of(languages, ids, "doc_id", "text", shard_rows)
+        assert sorted(r.doc_id for r in found.collect()) == list(range(0, 200, 3))
+
+
 def test_noise_is_not_kept(languages, docs, no_docs):
     rng = random.Random(4)
     noise = [(1000 + i, "".join(rng.choices("#$%&xyz()0123", k=200)), "aa") for i in range(20)] + [(2000, None, "aa")]
-    every = languages.unionByName(docs.sparkSession.createDataFrame(noise, languages.schema)).withColumn(
-        "trusted", F.coalesce(F.col("doc_id") < 150, F.lit(False)))
-    found = perplexity.classify_quality(every, "trusted").collect()
+    every = languages.unionByName(docs.sparkSession.createDataFrame(noise, languages.schema))
+    found = perplexity.classify_quality(every, languages.filter("doc_id < 150")).collect()
     assert sum(r.kept for r in found if r.doc_id < 200) >= 190
     assert not any(r.kept for r in found if r.doc_id >= 1000)
-    assert perplexity.classify_quality(docs.withColumn("trusted", F.lit(False)), "trusted").filter("kept").count() == 0
-    assert perplexity.classify_quality(no_docs.withColumn("trusted", F.lit(True)), "trusted").count() == 0
+    assert perplexity.classify_quality(docs, no_docs).filter("kept").count() == 0
+    assert perplexity.classify_quality(no_docs, docs).count() == 0
 
 
 @pytest.mark.parametrize("top", [1, 2, 40, 5_000, 50_257, 2**33, 2**63])
