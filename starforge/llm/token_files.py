@@ -15,6 +15,7 @@ Null ids come first. Null texts count as empty; extra columns are ignored.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,13 +28,17 @@ from pyspark.sql.window import Window
 from starforge.llm.arrays import lists, slices
 
 #: Ids in a word and bits of each, by selector; selector 0 is the escape.
-COUNTS = np.array([1, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60], np.int64)
-WIDTHS = np.array([60, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1], np.uint64)
+COUNTS = np.array([1, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15], np.int64)
+WIDTHS = np.array([60, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4], np.uint64)
 LIMITS = np.uint64(1) << WIDTHS
 #: For each id of 16 bits, the largest selector whose width it fits.
-SMALL_FITS = np.searchsorted(-WIDTHS.astype(np.int64), -np.ceil(np.log2(np.arange(1 << 16) + 1)), "right") - 1
-BLOCK = 1024
+SMALL_FITS = (np.arange(1 << 16)[:, None] < LIMITS[None, 1:].astype(np.int64)).sum(axis=1).astype(np.int8)
+MOST = int(COUNTS[-1])
+#: For each number of ids, the selector for so many; no id fits the one of numbers without any.
+SELECTORS = np.array([COUNTS.tolist().index(n, 1) if n in COUNTS else 127 for n in range(1, MOST + 1)], np.int8)
+BLOCK = 256
 SEGMENT_IDS = 1 << 18
+AT_ONCE = 4096
 
 SEGMENTS = ("part int, part_start long, doc_ids array<long>, lengths array<long>, words binary, "
             "block_words array<int>, escapes array<long>")
@@ -41,35 +46,37 @@ SEGMENTS = ("part int, part_start long, doc_ids array<long>, lengths array<long>
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """64-bit words for unsigned ids, the first word of each block, and the numbers behind escapes."""
-    n, at = len(ids), np.arange(len(ids))
-    # The largest selector whose width each id fits, and with it runs of ids that fit a selector.
-    fits = np.where(ids < SMALL_FITS.size, SMALL_FITS[np.minimum(ids, SMALL_FITS.size - 1).astype(np.int64)], 0)
-    large = np.flatnonzero(ids >= SMALL_FITS.size)
-    fits[large] = (ids[large, None] < LIMITS[None, 1:]).sum(axis=1)
-    selector = np.minimum(fits, 1)
-    for s in range(2, len(COUNTS)):
-        wide = np.concatenate([[-1], np.flatnonzero(fits < s), [n]])
-        run = np.flatnonzero(np.diff(wide) > COUNTS[s])
-        sizes = wide[run + 1] - wide[run] - COUNTS[s]
-        place = np.arange(int(sizes.sum())) + np.repeat(wide[run] + 1 - (np.cumsum(sizes) - sizes), sizes)
-        selector[place[place % BLOCK <= BLOCK - COUNTS[s]]] = s
-
-    # All blocks advance together, a word in each at a time.
-    cursor, ends, used = at[::BLOCK].copy(), np.minimum(at[::BLOCK] + BLOCK, n), []
+    small = ids < SMALL_FITS.size
+    fits = SMALL_FITS[np.where(small, ids, 0).astype(np.int64)]
+    fits[~small] = (ids[~small, None] < LIMITS[None, 1:]).sum(axis=1)
+    blocks = -(-len(ids) // BLOCK)
+    table = np.full((blocks, BLOCK + MOST), -1, np.int8)  # what follows a block fits nothing
+    table[:, :BLOCK].flat[:len(ids)] = fits
+    flat, width = table.ravel(), BLOCK + MOST
+
+    # All blocks advance together, a word in each at a time; each takes as many ids as fit.
+    cursor, used, chosen = np.arange(blocks) * width, [], []
+    ahead = np.lib.stride_tricks.sliding_window_view(np.append(flat, np.full(MOST, -1, np.int8)), MOST)
     while len(cursor):
+        lowest = np.minimum.accumulate(ahead[cursor], axis=1)
+        count = MOST - (lowest >= SELECTORS)[:, ::-1].argmax(axis=1)
+        selector = np.where(lowest[:, 0] == 0, 0, SELECTORS[count - 1])
         used.append(cursor)
-        cursor = cursor + COUNTS[selector[cursor]]
-        more = cursor < ends
-        cursor, ends = cursor[more], ends[more]
-    starts = np.sort(np.concatenate(used)) if used else at
-    chosen = selector[starts]
+        chosen.append(selector)
+        cursor = cursor + COUNTS[selector]
+        cursor = cursor[flat[cursor] >= 0]
+    starts = np.concatenate(used) if used else np.zeros(0, np.int64)
+    order = np.argsort(starts)
+    starts, chosen = starts[order], np.concatenate(chosen)[order] if chosen else starts
+    starts -= starts // width * MOST
     words = chosen.astype(np.uint64)
     escapes = ids[starts[chosen == 0]]
     words[chosen == 0] |= np.arange(len(escapes), dtype=np.uint64) << np.uint64(4)
-    for k in range(int(COUNTS[chosen].max(initial=0))):
-        has = np.flatnonzero((COUNTS[chosen] > k) & (chosen > 0))
-        words[has] |= ids[starts[has] + k] << (np.uint64(4) + np.uint64(k) * WIDTHS[chosen[has]])
-    return words, np.searchsorted(starts, at[::BLOCK]), escapes
+    counts, widths = np.where(chosen > 0, COUNTS[chosen], 0), WIDTHS[chosen]
+    for k in range(int(counts.max(initial=0))):
+        has = np.flatnonzero(counts > k)
+        words[has] |= ids[starts[has] + k] << (np.uint64(4) + np.uint64(k) * widths[has])
+    return words, np.searchsorted(starts, np.arange(blocks) * BLOCK), escapes
 
 
 def unpack(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
@@ -78,7 +85,7 @@ def unpack(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
     counts, widths = COUNTS[chosen], WIDTHS[chosen]
     starts = np.cumsum(counts) - counts
     out = np.zeros(int(counts.sum()), np.uint64)
-    masks = (np.uint64(1) << widths) - np.uint64(1)
+    masks = LIMITS[chosen] - np.uint64(1)
     for k in range(int(counts.max(initial=0))):
         has = np.flatnonzero(counts > k)
         out[starts[has] + k] = words[has] >> (np.uint64(4) + np.uint64(k) * widths[has]) & masks[has]
@@ -95,7 +102,7 @@ class Encoder:
     the cut would matter, go to the tokenizer as a whole.
     """
 
-    def __init__(self, definition: str, remembered: int = 1_000_000):
+    def __init__(self, definition: str, remembered: int = 200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -104,8 +111,11 @@ class Encoder:
         self.remembered = remembered
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, np.uint32).tobytes() for x in found]
+        out: list[bytes] = []
+        for start in range(0, len(texts), AT_ONCE):  # what the tokenizer returns is far larger than the ids
+            found = self.tokenizer.encode_batch_fast(texts[start:start + AT_ONCE], add_special_tokens=False)
+            out += [array("I", x.ids).tobytes() for x in found]
+        return out
 
     def pieces(self, keys: list[str]) -> list[bytes]:
         if len(self.known) > self.remembered:
@@ -122,7 +132,7 @@ class Encoder:
         flat = split.flatten()
         later = flat.dictionary_encode()
         first = flat.take(pa.array(firsts)).dictionary_encode()
-        ordinary, opening = later.dictionary.to_pylist(), first.dictionary.to_pylist()
+        ordinary, opening = [d.dictionary.to_numpy(zero_copy_only=False).tolist() for d in (later, first)]
         code = later.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         code[firsts] = first.indices.to_numpy(zero_copy_only=False) + len(ordinary)
         whole = np.array([not p or p[0].isspace() or p[-1].isspace() for p in ordinary + opening], bool)
@@ -165,7 +175,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_
         encoder, done = None, 0
         for batch in stream:
             encoder = encoder or Encoder(definition.value)
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", 1 << 21):
                 ids, lengths = encoder(rows.column("text"), end)
                 stops = np.cumsum(lengths)
                 cuts = np.flatnonzero(np.diff(stops // SEGMENT_IDS, append=-1)) + 1
