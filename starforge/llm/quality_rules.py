@@ -5,9 +5,11 @@ the measures are kept in the shared checkpoint folder, as they are read twice.
 Repetition rules reject texts that are too short or say the same thing
 again and again. What passes them is compared with references of each language:
 the shares of character classes (capitals, digits, white space, symbols, punctuation,
-all others) and of each language's common words, both summed over the
-whole corpus. The Jensen-Shannon distance to the closest reference decides; a
-text too short for a stable histogram skips that comparison.
+all others) and of each language's common words and all other words, both summed
+over the whole corpus. The Jensen-Shannon distance to the closest reference decides,
+so that a list of words without any common one lies far from every reference. A
+text too short for a stable histogram skips that comparison, and one in a language
+without common words to compare skips that of words.
 
 Null texts count as empty and are rejected. Repeated rows are judged alike, and
 extra columns pass through.
@@ -15,6 +17,7 @@ extra columns pass through.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -87,13 +90,18 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
+def total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
+
+
 def measure(docs: DataFrame, text: str = "text",
             lexicon: Mapping[str, Sequence[str]] = COMMON_WORDS) -> DataFrame:
     """Adds the quality measures of each document, in one pass and without a shuffle.
 
     New columns: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, and the histograms ``class_counts`` (array) and
-    ``word_counts`` (an array for each language of ``lexicon``, in its order).
+    ``word_counts`` (an array for each language of ``lexicon``, in its order: the
+    number of each of its words, then of all others).
     Columns of those names in ``docs`` are replaced.
     """
     body, token, common = or_empty(F.col(text)), F.col(temp("words")), F.col(temp("common"))
@@ -112,8 +120,9 @@ def measure(docs: DataFrame, text: str = "text",
     })
     marks = [F.col(temp("capital")), F.col(temp("digit")), F.length(body) - F.col("word_chars"),
              F.col("n_symbols"), F.col(temp("punctuation"))]
-    uses = [F.array(*[(F.length(common) - F.length(F.replace(common, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)
-                      for w in ws]) for ws in lexicon.values()]
+    uses = [let(F.array(*[(F.length(common) - F.length(F.replace(common, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)
+                          for w in ws]), lambda found: F.concat(found, F.array(F.col("n_words") - total(found))))
+            for ws in lexicon.values()]
     out = out.withColumns({
         "class_counts": F.array(*[m.cast("double") for m in [*marks, F.length(body) - sum(marks)]]),
         "word_counts": F.array(*uses),
@@ -133,12 +142,12 @@ def language_references(measured: DataFrame, lang: str = "lang",
     known = (measured.select(F.col(lang).alias("l"), "class_counts", "word_counts").filter(F.col("l").isin(names))
              .select("l", "class_counts", own.alias("own")))
     sums = [F.sum(F.col("class_counts")[i]).alias(f"c{i}") for i in range(len(CLASSES))]
-    sums += [F.sum(F.get("own", F.lit(i))).alias(f"w{i}") for i in range(max(map(len, lexicon.values())))]
+    sums += [F.sum(F.get("own", F.lit(i))).alias(f"w{i}") for i in range(1 + max(map(len, lexicon.values())))]
     found = {}
     for row in known.groupBy("l").agg(*sums).collect():
         counts = {"classes": [row[f"c{i}"] for i in range(len(CLASSES))],
-                  "words": [row[f"w{i}"] for i in range(len(lexicon[row["l"]]))]}
-        if all(sum(c) for c in counts.values()):
+                  "words": [row[f"w{i}"] for i in range(1 + len(lexicon[row["l"]]))]}
+        if sum(counts["classes"]) and sum(counts["words"][:-1]):
             found[row["l"]] = {k: [x / sum(c) for x in c] for k, c in counts.items()}
     return found
 
@@ -150,23 +159,32 @@ def js_distance(counts: Column, reference: Sequence[float]) -> Column:
 
     ref = F.array(*[F.lit(float(q)) for q in reference])
 
-    def distance(total: Column) -> Column:
+    def distance(every: Column) -> Column:
         parts = F.zip_with(counts, ref, lambda n, q: let(
-            n / total, lambda p: part(p, q) + part(q, p)))
-        return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda a, x: a + x) / 2))
+            n / every, lambda p: part(p, q) + part(q, p)))
+        return F.sqrt(F.greatest(F.lit(0.0), total(parts) / 2))
+
+    return let(total(counts), lambda n: F.when(n > 0, distance(n)).otherwise(1.0))
 
-    total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
-    return let(total, lambda n: F.when(n > 0, distance(n)).otherwise(1.0))
+
+def beyond_chance(distance: Column, freedom: int, n: Column) -> Column:
+    """The distance less what a sample of ``n`` from the reference itself has on average.
+
+    Short texts then meet the same limit as long ones. ``freedom`` is the number of bins less one.
+    """
+    chance = freedom / (8 * math.log(2)) / F.greatest(n, F.lit(1))
+    return F.sqrt(F.greatest(F.lit(0.0), distance * distance - chance))
 
 
 def judge(measured: DataFrame, lang: str = "lang", lexicon: Mapping[str, Sequence[str]] = COMMON_WORDS,
           min_words: int = 20, max_repeat_percent: int = 30, max_class_distance: float = 0.3,
-          max_word_distance: float = 0.75, min_chars: int = 200, min_common_words: int = 30) -> DataFrame:
+          max_word_distance: float = 0.18, min_chars: int = 200, min_compared_words: int = 30) -> DataFrame:
     """The documents of :func:`measure` with their verdicts.
 
     Adds ``base_failed`` (too few words, or too many of them in repeated windows),
     ``class_distance`` and ``word_distance`` (to the closest language reference;
-    null for texts under the minimum lengths) and ``kept``; drops the histograms.
+    null for texts under the minimum lengths, that of words also for languages without
+    a reference) and ``kept``; drops the histograms.
     The measures are written to the shared checkpoint folder first, so drop what
     is not needed, such as the text, before the call.
     """
@@ -174,12 +192,11 @@ def judge(measured: DataFrame, lang: str = "lang", lexicon: Mapping[str, Sequenc
     far = {"class_distance": F.lit(None).cast("double"), "word_distance": F.lit(None).cast("double")}
     if references := language_references(out, lang, lexicon):
         near = [js_distance(F.col("class_counts"), r["classes"]) for r in references.values()]
-        said = [js_distance(F.col("word_counts")[i], references[k]["words"])
+        said = [beyond_chance(js_distance(F.col("word_counts")[i], references[k]["words"]), len(lexicon[k]), F.col("n_words"))
                 for i, k in enumerate(lexicon) if k in references]
-        total = F.aggregate("class_counts", F.lit(0.0), lambda a, x: a + x)
-        most = F.array_max(F.transform("word_counts", lambda c: F.aggregate(c, F.lit(0.0), lambda a, x: a + x)))
-        far = {"class_distance": F.when(total >= min_chars, F.array_min(F.array(*near))),
-               "word_distance": F.when(most >= min_common_words, F.array_min(F.array(*said)))}
+        comparable = (F.col("n_words") >= min_compared_words) & (F.col(lang).isNull() | F.col(lang).isin(list(references)))
+        far = {"class_distance": F.when(total(F.col("class_counts")) >= min_chars, F.array_min(F.array(*near))),
+               "word_distance": F.when(comparable, F.array_min(F.array(*said)))}
     out = out.withColumns(far | {"base_failed": (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))})
     return out.withColumn("kept", ~F.col("base_failed")

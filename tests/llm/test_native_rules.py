@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -53,6 +54,24 @@ def test_quality_verdicts(spark):
     assert not any(kept[i] for i in (100, 101, 102, 103))
 
 
+def test_word_lists_are_rejected(spark):
+    """Long texts without common words are compared, short ones of few such words are not rejected by chance."""
+    rng = random.Random(1)
+    own = [f"{a}{b}{c}" for a in "bdfglm" for b in "aeiou" for c in "nrst"]
+
+    def prose(n: int) -> str:
+        return " ".join(rng.choice(quality_rules.COMMON_WORDS["en"]) if rng.random() < 0.25 else rng.choice(own) for _ in range(n))
+
+    rows = [(i, prose(rng.choice([25, 60, 400])), "en") for i in range(100)]
+    rows += [(100 + n, " ".join(rng.choice(own) for _ in range(n)), "en") for n in (71, 200, 900)]
+    rows += [(2000, " ".join(rng.choice(own) for _ in range(200)), "a language without references")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.kept for r in quality_rules.judge(quality_rules.measure(docs)).collect()}
+    assert sum(found[i] for i in range(100)) >= 98
+    assert not any(found[100 + n] for n in (71, 200, 900))
+    assert found[2000]
+
+
 def test_quality_of_nothing(no_docs):
     assert quality_rules.judge(quality_rules.measure(no_docs)).count() == 0
 
