@@ -3,10 +3,12 @@
 Addresses, card and phone numbers that follow a fixed form are found by patterns
 and checks of their digits. They also serve as seeds: the words that stand before
 them induce lexical patterns ("reach me at ..."), and other tokens with digits
-that stand in the same places are instances of those patterns. Patterns and
-instances form a graph over the whole corpus. Rounds of scoring pass confidence
-from known instances to patterns and back; tokens in places of patterns with high
-confidence become spans of kind ``id``.
+that stand in the same places are instances of those patterns. Each place has a
+pattern of one word and one of two, so that a label is found whatever stands before
+it. Patterns and instances form a graph over the whole corpus. Rounds of scoring pass
+confidence from known instances to patterns, and from trusted patterns to their
+instances in other contexts; tokens in places of trusted patterns become spans of
+kind ``id``.
 
 All text work is done by built-in expressions. What the rounds handle are counts
 per pattern and token, not texts. Null texts have no spans, equal texts have equal
@@ -15,7 +17,7 @@ spans, and extra columns pass through.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.expressions import let, or_empty, temp, text_key
@@ -37,6 +39,7 @@ KINDS = ("email", "ip", "card", "phone", "id")
 TOKEN = "(?<![A-Za-z0-9@._+-])(?=[A-Za-z@._+-]{0,24}[0-9])[A-Za-z0-9@._+-]{6,}+"
 #: The end of a text up to a token: one or two words and what stands between them and the token.
 CONTEXT = "((?:\\S+\\s+){1,2}\\S*)$"
+LAST_WORD = "(\\S+\\s+\\S*)$"
 CONTEXT_CHARS = 48
 
 
@@ -108,7 +111,10 @@ def form_spans(text: Column) -> Column:
 
 
 def occurrences(docs: DataFrame, text: str) -> DataFrame:
-    """Each seed and each other token with a digit, with the words before it."""
+    """Each seed and each other token with a digit, once for each pattern: the last word before it, and the last two.
+
+    ``label`` is the pattern of one word at that place.
+    """
     body = or_empty(F.col(text))
     held = docs.select(text_key(F.col(text)).alias("key"), body.alias("body")).filter(F.col("body").rlike("[0-9@]"))
     held = held.withColumn("seeds", form_spans(F.col("body")))
@@ -124,28 +130,41 @@ def occurrences(docs: DataFrame, text: str) -> DataFrame:
 
     every = F.concat(F.transform("seeds", lambda s: row(s["start"], s["end"], True)),
                      F.transform(tokens, lambda m: row(m["start"], m["end"], False)))
-    return (held.select("key", F.inline(every)).filter(F.col("pattern") != ""))
+    found = held.select("key", F.inline(every)).filter(F.col("pattern") != "")
+    found = found.withColumn("label", F.regexp_extract("pattern", LAST_WORD, 1))
+    return found.withColumn("pattern", F.explode(F.array_distinct(F.array("pattern", "label"))))
 
 
 def trusted_patterns(found: DataFrame, min_instances: int, min_confidence: float, rounds: int) -> DataFrame:
-    """Patterns whose instances are known, or share places with known ones.
+    """Patterns whose instances are known, or stand in places of other trusted patterns too.
 
-    A pattern's confidence is the mean score of its distinct instances; a known
-    instance scores 1, another the highest confidence of its patterns so far.
-    Patterns with fewer instances than ``min_instances``, or no known one, are left out.
+    A pattern's confidence is the mean score of its distinct instances. A known
+    instance scores 1; another one the highest confidence of its trusted patterns with
+    another label, or 0. A pattern thus never confirms itself, nor do the patterns of
+    one and two words at the same places confirm each other. Patterns with fewer
+    instances than ``min_instances`` are left out.
     """
-    edges = found.groupBy("pattern", "instance").agg(F.max(F.col("known").cast("double")).alias("score"))
-    usable = (edges.groupBy("pattern").agg(F.count("*").alias("n"), F.max("score").alias("best"))
-              .filter((F.col("n") >= min_instances) & (F.col("best") > 0)).select("pattern"))
+    edges = found.groupBy("pattern", "label", "instance").agg(F.max(F.col("known").cast("double")).alias("score"))
+    usable = edges.groupBy("pattern").agg(F.count("*").alias("n")).filter(F.col("n") >= min_instances).select("pattern")
     edges = cut_lineage(edges.join(usable, "pattern", "left_semi"))
+
+    def trusted(scored: DataFrame) -> DataFrame:
+        return (scored.groupBy("pattern").agg(F.avg("score").alias("confidence"))
+                .filter(F.col("confidence") >= min_confidence))
+
     scored = edges
+    best_first = Window.partitionBy("instance").orderBy(F.desc("confidence"), "label")
     for _ in range(rounds):
-        confidence = scored.groupBy("pattern").agg(F.avg("score").alias("confidence"))
-        offers = (edges.join(confidence, "pattern").groupBy("instance").agg(F.max("confidence").alias("offer")))
-        scored = cut_lineage(edges.join(offers, "instance").select(
-            "pattern", "instance", F.greatest("score", "offer").alias("score")))
-    return (scored.groupBy("pattern").agg(F.avg("score").alias("confidence"))
-            .filter(F.col("confidence") >= min_confidence).select("pattern"))
+        # The two best labels of an instance suffice: one of them is not the judged pattern's.
+        offers = (edges.join(trusted(scored), "pattern").groupBy("instance", "label").agg(F.max("confidence").alias("confidence"))
+                  .withColumn("place", F.row_number().over(best_first)).filter("place <= 2")
+                  .groupBy("instance").agg(F.max(F.when(F.col("place") == 1, F.col("label"))).alias("best_label"),
+                                           F.max("confidence").alias("best"),
+                                           F.max(F.when(F.col("place") == 2, F.col("confidence"))).alias("second")))
+        offer = F.when(F.col("label") == F.col("best_label"), F.col("second")).otherwise(F.col("best"))
+        scored = cut_lineage(edges.join(offers, "instance", "left").select(
+            "pattern", "label", "instance", F.greatest("score", offer).alias("score")))
+    return trusted(scored).select("pattern")
 
 
 def discovered_spans(docs: DataFrame, text: str = "text", min_instances: int = 20,

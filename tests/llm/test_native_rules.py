@@ -113,6 +113,19 @@ def test_contexts_discover_identifiers(spark):
     assert found[102].masked is None
 
 
+def test_labels_and_doubtful_contexts(spark):
+    # Made-up contacts: after "account:" nearly all are known, whatever word stands before; after "see item" a third.
+    rows = [(i, f"text before{i} account: user{i}@mail.example today") for i in range(30)]
+    rows += [(100, "other words account: agent-007-x today")]
+    rows += [(200 + i, f"see item user{i}@shop.example") for i in range(10)]
+    rows += [(300 + i, f"see item part-{i}00 now") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.masked for r in personal_data.add_personal_spans(docs).select(
+        "doc_id", personal_data.masked(F.col("text"), F.col("personal_spans")).alias("masked")).collect()}
+    assert found[100] == "other words account: <ID> today"
+    assert all(found[300 + i] == f"see item part-{i}00 now" for i in range(20))
+
+
 @pytest.fixture(scope="module")
 def notices(spark):
     rows = ["Under the MIT License. x under-the mit  LICENSE", "CC BY-NC 4.0 cc by nc cc by nc", "mIt under the mİt license",
