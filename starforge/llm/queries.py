@@ -1,8 +1,8 @@
 """Runnable text jobs: each takes a Spark session and a folder of source tables.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-``benchmark.parquet`` (item_id, text) and ``labels.parquet`` (doc_id, quality,
-toxic). Every job reads its whole table and returns a DataFrame.
+``benchmark.parquet`` (item_id, text), ``labels.parquet`` (doc_id, quality,
+toxic) and ``embeddings.parquet`` (vec_id, embedding). Every job reads its whole table and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -14,7 +14,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import decontamination, language_id, license_scan, ngram_join, packing, passages, perplexity, personal_data, quality_rules, token_files
+from starforge.llm import (
+    collocations,
+    decontamination,
+    language_id,
+    license_scan,
+    ngram_join,
+    packing,
+    passages,
+    perplexity,
+    personal_data,
+    quality_rules,
+    simhash,
+    token_files,
+    whitening,
+)
 from starforge.session import work_dir
 from starforge.sources.io import read_tables, source_path
 
@@ -98,3 +112,27 @@ def classify_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that each document shares with another."""
     return passages.shared_passages(documents(spark, data_dir, "doc_id", "text"))
+
+
+def group_near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and its group of documents with near ones."""
+    found = simhash.add_near_groups(simhash.add_fingerprints(documents(spark, data_dir, "doc_id", "text")))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 leading phrases of each language, with the counts they are ranked by."""
+    found = collocations.leading_collocations(documents(spark, data_dir, "text", "lang"))
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of every embedding in each of the four leading components, scaled to variance one."""
+    vectors = read_tables(spark, source_path(data_dir, "embeddings")).select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    found = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    n, shares, error = (model.n, model.values / (model.trace or 1), model.identity_error) if model else (0, [], None)
+    explained = F.array(*[F.lit(float(s)) for s in shares]).cast("array<double>")
+    return found.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation",
+                        "whitened", F.get(explained, F.col("place")).alias("explained"),
+                        F.lit(error).cast("double").alias("identity_error"))
