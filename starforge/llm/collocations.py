@@ -35,8 +35,8 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 SHARD_BITS = 3
 BITMAP_BITS = 27
-SLICE_BYTES = 1 << 23
-WORDS_AT_ONCE = 1 << 19
+SLICE_BYTES = 1 << 22
+WORDS_AT_ONCE = 1 << 17
 
 
 class Slice:
@@ -120,7 +120,8 @@ def frequent_in_shards(texts: DataFrame, support: int, longest: int) -> DataFram
                 yield hashed([sharded(part, batch, keys)[inside] for size, keys, inside in part.phrases(2) if size == 2])
 
     def frequent(counted: DataFrame) -> DataFrame:
-        return cut_lineage(counted.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= local).select("key"))
+        # Few hashes of a task are equal after its slices are added up, so they are only grouped behind the shuffle.
+        return cut_lineage(counted.repartition("key").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= local).select("key"))
 
     two = frequent(texts.mapInArrow(pairs, "key long, n long"))
     if longest == 2:
