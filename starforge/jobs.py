@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.audit import audit_join_counts as _audit_join_counts
+from starforge.operators.audit import JoinCounts
 from starforge.operators.keys import newer_versions as _newer_versions
 from starforge.plans import calendars as cal
 from starforge.plans import dimensions as dims
@@ -129,8 +129,10 @@ def stage_organizations(spark, data_dir):
 
 
 def stage_pull_request_events(spark, data_dir):
-    return staging.stage_pull_request_events(_profile_events(spark, data_dir),
-                                             staging.STAGED_EVENT_COLUMNS)
+    """Publish the staged events with all their columns, then return the key columns read back."""
+    staged = staging.stage_pull_request_events(_profile_events(spark, data_dir))
+    folder = publish(staged, _root(spark, data_dir, "stage_pull_request_events"))
+    return spark.read.parquet(folder).select(*staging.STAGED_EVENT_COLUMNS)
 
 
 def stage_event_members(spark, data_dir):
@@ -178,27 +180,29 @@ def dim_organization(spark, data_dir):
 
 @_stored
 def dim_pull_request(spark, data_dir):
-    return dims.dim_pull_request(_pr_events(spark, data_dir))
+    return dims.dim_pull_request(staging.event_rows(_profile_events(spark, data_dir)))
 
 
 @_stored
 def dim_branch(spark, data_dir):
-    return dims.dim_branch(_profile_events(spark, data_dir))
+    return dims.dim_branch(staging.event_rows(_profile_events(spark, data_dir)))
 
 
 @_stored
 def dim_file(spark, data_dir):
-    return dims.dim_file(_commit_events(spark, data_dir))
+    return dims.dim_file(dims.event_file_pairs(_commit_events(spark, data_dir)))
 
 
 @_stored
 def dim_commit(spark, data_dir):
-    return dims.dim_commit(_commit_events(spark, data_dir))
+    return dims.dim_commit(dims.event_commit_contexts(_commit_events(spark, data_dir)))
 
 
 def dim_date(spark, data_dir):
-    lo, hi = wh.calendar_years(_commit_events(spark, data_dir))
-    return cal.dim_date(spark, *cal.year_bounds(lo, hi))
+    pr = F.col(staging.PR)
+    events = _commit_events(spark, data_dir)
+    commits = events.select(F.explode(pr["commits_list"]).alias("c")).select("c.commit.committer.date")
+    return cal.dim_date(spark, *cal.year_bounds(*wh.calendar_years(events.select(pr["created_at"].alias("at")), commits)))
 
 
 def dim_time(spark, data_dir):
@@ -248,13 +252,21 @@ def build_warehouse(spark, data_dir):
     from starforge.sources.io import path_exists, write_text_marker
 
     staging_root, presentation = _layers(spark, data_dir)
-    wh.stage_raw_events(_events(spark, data_dir), staging_root)
-    counts = wh.build_warehouse(_profile_events(spark, data_dir), staging_root, presentation,
-                                _commit_events(spark, data_dir, patches=True)).collect()
+    stage_raw_events(spark, data_dir)
+    counts = wh.build_warehouse(spark, staging_root, presentation)
     marker = os.path.join(presentation, "_BUILT")
     if not path_exists(spark, marker):
         write_text_marker(spark, marker, "complete\n")
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    return counts
+
+
+def warehouse_from_json_lines(spark, data_dir):
+    """The whole job over landed lines: staging, then the star built from it."""
+    return wh.warehouse_from_lines(_lines(spark, data_dir), _root(spark, data_dir, "line_warehouse"))
+
+
+def split_dimension_load(spark, data_dir):
+    return wh.split_dimension_load(_warehouse(spark, data_dir), _root(spark, data_dir, "dimension_load"))
 
 
 def export_bi_extracts(spark, data_dir, files: int = 1):
@@ -281,17 +293,11 @@ def audit_columns(spark, data_dir):
 
 
 def audit_join_counts(spark, data_dir):
-    events = _events(spark, data_dir)
-    tables = _warehouse(spark, data_dir)
-    lookup = {"user": tables["dim_user"], "organization": tables["dim_organization"],
-              "pull_request": tables["dim_pull_request"], "branch": tables["dim_branch"]}
-    rows = fct.pull_request_event_rows(events)
-    stages: list = []
-    fct.resolve_pull_request_keys(rows, lookup, stages)
-    names = {"pull_request_id": "pull_request", "organization_id": "organization",
-             "head_branch": "head_branch", "base_branch": "base_branch", "actor_id": "actor",
-             "user_id": "user", "merged_by_id": "merged_by", "owner_repo": "owner_repo"}
-    return _audit_join_counts([("events", rows)] + [(names[c], df) for c, df in stages])
+    """Build the fact once, without writing it, and return the counts taken on the way."""
+    tables, counts = _warehouse(spark, data_dir), JoinCounts()
+    events = wh.staged_tables(spark, _layers(spark, data_dir)[0])["events"]
+    fct.fact_pull_request(events, wh.fact_dims(tables), counts).write.format("noop").mode("overwrite").save()
+    return spark.createDataFrame(counts.rows(), "stage_no int, stage string, rows bigint")
 
 
 def sorted_table_preview(spark, data_dir, n: int = 10):
@@ -328,13 +334,13 @@ def classify_file_languages(spark, data_dir):
 
 
 def newer_versions(spark, data_dir, strict: bool = True):
-    cands = dims.repo_candidates(_profile_events(spark, data_dir)).select(
+    cands = dims.repo_candidates(staging.event_rows(_profile_events(spark, data_dir))).select(
         "repo_id", F.col("pushed_ts").alias("pushed_at"))
     return _newer_versions(cands, "repo_id", "pushed_at", strict)
 
 
 def latest_snapshot(spark, data_dir):
-    r = dims.newest_repos(_profile_events(spark, data_dir))
+    r = dims.newest_repos(staging.event_rows(_profile_events(spark, data_dir)))
     return r.select("repo_id", F.col("repo.full_name").alias("full_name"),
                     F.col("pushed_ts").alias("pushed_at"),
                     F.col("repo.stargazers_count").alias("stargazers_count"),

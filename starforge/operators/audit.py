@@ -8,19 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def audit_join_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Row count after each stage of a build, in build order."""
-    parts = [df.agg(F.count("*").alias("rows")).select(
-        F.lit(i).cast("int").alias("stage_no"), F.lit(name).alias("stage"), "rows")
-        for i, (name, df) in enumerate(stages)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+class JoinCounts:
+    """Row counts of a build's stages, taken while the build itself runs.
+
+    ``watch`` marks a stage; once the last one has been written, ``rows`` has the counts.
+    """
+
+    def __init__(self) -> None:
+        self.stages: list[tuple[str, Observation]] = []
+
+    def watch(self, name: str, df: DataFrame) -> DataFrame:
+        seen = Observation(name)
+        self.stages.append((name, seen))
+        return df.observe(seen, F.count(F.lit(1)).alias("rows"))
+
+    def rows(self) -> list[tuple[int, str, int]]:
+        """(number, name, rows) of each stage, in build order."""
+        return [(i, name, seen.get["rows"]) for i, (name, seen) in enumerate(self.stages)]
 
 
 def audit_primary_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -58,30 +66,17 @@ def audit_foreign_keys(tables: Mapping[str, DataFrame],
     return out
 
 
-def audit_columns(tables: Mapping[str, DataFrame],
-                  declared: Mapping[str, Mapping[str, tuple[bool, int | None]]]) -> DataFrame:
-    """Per column: nulls where the column is declared not null, and text longer
-    than its declared width. ``declared`` maps table -> column -> (not_null, width)."""
-    parts = []
-    for name, cols in declared.items():
-        df = tables[name]
-        aggs = []
-        for c, (not_null, width) in cols.items():
-            nulls = F.count_if(F.col(c).isNull()) if not_null else F.lit(0).cast("bigint")
-            wide = (F.count_if(F.char_length(F.col(c)) > width) if width
-                    else F.lit(0).cast("bigint"))
-            aggs.append(F.struct(F.lit(c).alias("column_name"),
-                                 F.lit(not_null).alias("not_null"),
-                                 F.lit(width).cast("int").alias("max_width"),
-                                 nulls.alias("null_violations"),
-                                 wide.alias("width_violations")))
-        row = df.agg(F.array(*aggs).alias("a"))
-        parts.append(row.select(F.explode("a").alias("x")).select(
-            F.lit(name).alias("table_name"), "x.*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def audit_columns(df: DataFrame, declared: Mapping[str, tuple[bool, int | None]]) -> DataFrame:
+    """Per column: nulls where it is declared not null, and text of more bytes than declared.
+
+    ``declared`` gives for each column whether nulls are forbidden, and its width.
+    """
+    found = [F.struct(
+        F.lit(c).alias("column_name"), F.lit(not_null).alias("not_null"), F.lit(width).cast("int").alias("max_width"),
+        (F.count_if(F.col(c).isNull()) if not_null else F.lit(0).cast("bigint")).alias("null_violations"),
+        (F.count_if(F.octet_length(c) > width) if width else F.lit(0).cast("bigint")).alias("width_violations"))
+        for c, (not_null, width) in declared.items()]
+    return df.agg(F.array(*found).alias("found")).select(F.inline("found"))
 
 
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:

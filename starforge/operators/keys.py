@@ -116,7 +116,7 @@ def newer_versions(df: DataFrame, key: str, version: str, strict: bool = True) -
 
 
 def add_group_key(members: Column | str, group_id: Column | str) -> Column:
-    """Bridge group key: the group id when the list has an element, else -1."""
+    """Bridge group key: the group id where the number of ``members`` is above 0, else -1."""
     m = F.col(members) if isinstance(members, str) else members
     g = F.col(group_id) if isinstance(group_id, str) else group_id
-    return F.when(F.coalesce(F.size(m), F.lit(-1)) > 0, g.cast("bigint")).otherwise(F.lit(-1).cast("bigint"))
+    return F.when(m > 0, g).otherwise(F.lit(-1)).cast("bigint")

@@ -110,21 +110,16 @@ def dim_organization(orgs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- pull requests
 
 
-def pull_request_snapshots(events: DataFrame) -> DataFrame:
-    """(pull request, event) rows with the event time and numeric id for ordering."""
-    pr = F.col(PR)
-    return events.select(
-        pr["id"].alias("pull_request_id"),
-        parse_utc("created_at").alias("event_at"),
-        event_number("id").alias("event_num"),
-        pr["number"].alias("number"), pr["title"].alias("title"),
-        pr["body"].alias("body"), pr["locked"].alias("locked"))
+def of_newest_event(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each key's newest event; of events at one time, that with the greatest number."""
+    return latest_by(rows, keys, [("event_at", True), (event_number("event_id"), True)])
 
 
 def dim_pull_request(events: DataFrame) -> DataFrame:
-    """Pull-request dimension from each PR's newest event snapshot."""
-    snaps = pull_request_snapshots(events).filter(F.col("pull_request_id").isNotNull())
-    newest = latest_by(snaps, ["pull_request_id"], [("event_at", True), ("event_num", True)])
+    """Pull-request dimension from each PR's newest event snapshot; ``events`` are staged or
+    :func:`~starforge.plans.staging.event_rows`."""
+    seen = events.select("event_id", "event_at", "pull_request_id", "number", "title", "body", "locked")
+    newest = of_newest_event(seen.filter(F.col("pull_request_id").isNotNull()), ["pull_request_id"])
     out = newest.select(
         hash_key("pull_request_id").alias("pk_id"),
         "pull_request_id", "number", "title",
@@ -137,18 +132,12 @@ def dim_pull_request(events: DataFrame) -> DataFrame:
 
 
 def repo_candidates(events: DataFrame) -> DataFrame:
-    """Head and base refs of every event whose repository id is known."""
-    pr = F.col(PR)
-    sides = F.array(
-        F.struct(F.lit(0).alias("side"), pr["head"].alias("ref")),
-        F.struct(F.lit(1).alias("side"), pr["base"].alias("ref")))
-    return (events.select(parse_utc("created_at").alias("event_at"),
-                          F.explode(sides).alias("s"))
-            .select("event_at", "s.side", F.col("s.ref.ref").alias("ref"),
-                    F.col("s.ref.sha").alias("sha"), F.col("s.ref.repo").alias("repo"))
+    """Head and base refs of every event row whose repository id is known."""
+    sides = F.array(*[F.struct(F.lit(i).alias("side"), *[F.col(f"{side}_{c}").alias(c) for c in ("ref", "sha", "repo")])
+                      for i, side in enumerate(("head", "base"))])
+    return (events.select("event_at", F.inline(sides))
             .filter(F.col("repo.id").isNotNull())
-            .withColumn("repo_id", F.col("repo.id"))
-            .withColumn("pushed_ts", parse_utc("repo.pushed_at")))
+            .withColumns({"repo_id": F.col("repo.id"), "pushed_ts": parse_utc("repo.pushed_at")}))
 
 
 def newest_repos(events: DataFrame) -> DataFrame:
@@ -191,7 +180,7 @@ def dim_branch(events: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- files
 
 
-def file_pairs(events: DataFrame) -> DataFrame:
+def event_file_pairs(events: DataFrame) -> DataFrame:
     """Distinct (blob sha, filename) of all files of all commits, plus (null,
     null) when an event has no commit or a commit has no files."""
     pr = F.col(PR)
@@ -220,9 +209,16 @@ def label_files(pairs: DataFrame) -> DataFrame:
     )
 
 
-def dim_file(events: DataFrame) -> DataFrame:
+def staged_file_pairs(events: DataFrame, commit_files: DataFrame) -> DataFrame:
+    """The same pairs as :func:`event_file_pairs`, from staged events and commit files."""
+    without = events.filter(F.col("listed_commits") <= 0).limit(1).select(
+        F.lit(None).cast("string").alias("sha"), F.lit(None).cast("string").alias("filename"))
+    return commit_files.select(F.col("file_sha").alias("sha"), "filename").unionByName(without).distinct()
+
+
+def dim_file(pairs: DataFrame) -> DataFrame:
     """File dimension: one row per distinct (blob sha, filename)."""
-    return add_unknown_member(label_files(file_pairs(events)))
+    return add_unknown_member(label_files(pairs))
 
 
 # ---------------------------------------------------------------- commits
@@ -234,36 +230,47 @@ COMMIT_DIM_COLUMNS = (
     "pull_request_merge_commit_sha", "pull_request_author_association")
 
 
-def commit_context_rows(events: DataFrame, outer: bool = True) -> DataFrame:
-    """(event, commit) rows carrying the PR snapshot; an event without commits
-    keeps one row with null commit fields when ``outer``."""
+# A commit and the pull request it stands in, as one event saw them.
+CONTEXT_OF_EVENT = ("number", "state", "title", "body", "locked", "merged", "merge_commit_sha", "author_association")
+CONTEXT_OF_COMMIT = ("message", "total", "additions", "deletions", "comment_count")
+
+
+def event_commit_contexts(events: DataFrame) -> DataFrame:
+    """Each commit of each event with its pull request; an event without commits keeps one row."""
     pr = F.col(PR)
-    explode = F.explode_outer if outer else F.explode
-    return events.select(
-        F.col("id").alias("event_id"),
-        parse_utc("created_at").alias("event_at"),
-        event_number("id").alias("event_num"),
-        pr["id"].alias("pr_id"), pr["number"].alias("pr_number"), pr["state"].alias("pr_state"),
-        pr["title"].alias("pr_title"), pr["body"].alias("pr_body"),
-        pr["locked"].alias("pr_locked"), pr["merged"].alias("pr_merged"),
-        pr["merge_commit_sha"].alias("pr_merge_commit_sha"),
-        pr["author_association"].alias("pr_author_association"),
-        explode(pr["commits_list"]).alias("c"))
+    return (events.select(pr["id"].alias("pull_request_id"), *[pr[c].alias(f"pr_{c}") for c in CONTEXT_OF_EVENT],
+                          F.explode_outer(pr["commits_list"]).alias("c"))
+            .select("pull_request_id", *[f"pr_{c}" for c in CONTEXT_OF_EVENT], F.col("c.sha").alias("commit_sha"),
+                    F.col("c.commit.message").alias("message"), "c.stats.total", "c.stats.additions", "c.stats.deletions",
+                    F.col("c.commit.comment_count").alias("comment_count")))
+
+
+def staged_commit_contexts(events: DataFrame, commits: DataFrame) -> DataFrame:
+    """The same rows as :func:`event_commit_contexts`, from staged events and commits, with the event of each.
+
+    Both tables have the event id as key, so no key of the join is hot. Commits
+    without a sha are not staged; an event that has no others counts as one without commits.
+    """
+    seen = events.select("event_id", "event_at", "pull_request_id", *[F.col(c).alias(f"pr_{c}") for c in CONTEXT_OF_EVENT])
+    found = commits.select("event_id", F.col("pull_request_id").alias("of"), "commit_sha", *CONTEXT_OF_COMMIT)
+    # Deliveries of different pull requests may share an event id by mistake; their commits stay apart.
+    return seen.join(found, (seen["event_id"] == found["event_id"]) & seen["pull_request_id"].eqNullSafe(F.col("of")),
+                     "left").drop(found["event_id"]).drop("of")
 
 
 def label_commit_columns():
-    """The labelled commit dimension columns over :func:`commit_context_rows`."""
-    msg = F.col("c.commit.message")
+    """The labelled commit dimension columns over commits in their contexts."""
+    msg = F.col("message")
     zero = F.lit(0).cast("bigint")
     return [
-        label_null("c.sha", "Not available").alias("sha"),
+        label_null("commit_sha", "Not available").alias("sha"),
         label_null_blank(msg, "Message not available", "Empty value").alias("message"),
         grade_message(msg).alias("message_with_good_practices"),
-        F.coalesce(F.col("c.stats.total"), zero).alias("changes"),
-        F.coalesce(F.col("c.stats.additions"), zero).alias("additions"),
-        F.coalesce(F.col("c.stats.deletions"), zero).alias("deletions"),
-        F.coalesce(F.col("c.commit.comment_count"), zero).alias("comment_count"),
-        label_null("pr_id", "Not available").alias("pull_request_id"),
+        F.coalesce(F.col("total"), zero).alias("changes"),
+        F.coalesce(F.col("additions"), zero).alias("additions"),
+        F.coalesce(F.col("deletions"), zero).alias("deletions"),
+        F.coalesce(F.col("comment_count"), zero).alias("comment_count"),
+        label_null("pull_request_id", "Not available").alias("pull_request_id"),
         label_null("pr_number", "Pull request number not available").alias("pull_request_number"),
         label_null("pr_state", "Not available").alias("pull_request_state"),
         label_null_blank("pr_title", "Not available", "Empty value").alias("pull_request_title"),
@@ -281,8 +288,8 @@ def commit_key():
     return hash_key(*COMMIT_DIM_COLUMNS)
 
 
-def dim_commit(events: DataFrame) -> DataFrame:
+def dim_commit(contexts: DataFrame) -> DataFrame:
     """Commit dimension: each commit in each distinct pull-request context."""
-    rows = commit_context_rows(events).select(*label_commit_columns()).distinct()
+    rows = contexts.select(*label_commit_columns()).distinct()
     out = rows.select(commit_key().alias("pk_id"), *COMMIT_DIM_COLUMNS)
     return add_unknown_member(out, overrides={"pk_id": -1}, number=0)

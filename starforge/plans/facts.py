@@ -19,41 +19,33 @@ from starforge.functions.times import (
     time_key,
     time_text,
 )
+from starforge.operators.audit import JoinCounts
 from starforge.operators.joins import checked_broadcast, join_by_text, lookup_key, lookup_roles
-from starforge.operators.keys import add_group_key, hash_key, latest_by
-from starforge.plans.dimensions import COMMIT_DIM_COLUMNS, commit_context_rows, commit_key, label_commit_columns
-from starforge.plans.staging import PR, commit_file_rows, dedupe_by_key, event_number
+from starforge.operators.keys import add_group_key, hash_key
+from starforge.plans.dimensions import commit_key, label_commit_columns, of_newest_event
+from starforge.plans.staging import COMMIT_FILE_COLUMNS, PR, dedupe_by_key
 
 # ---------------------------------------------------------------- bridges
 
 
-def group_members(events: DataFrame, members: str) -> DataFrame:
-    """Distinct (PR id, member user id) over all events of each PR."""
-    pr = F.col(PR)
-    return (events.select(pr["id"].alias("group_id"), F.explode(pr[members]).alias("u"))
-            .select("group_id", F.col("u.id").alias("user_id"))
-            .filter(F.col("group_id").isNotNull() & F.col("user_id").isNotNull())
-            .distinct())
-
-
-def bridge(events: DataFrame, users: DataFrame, members: str, group_col: str) -> DataFrame:
-    """Bridge from a PR's member group to the user dimension, plus (-1, -1)."""
-    pairs = group_members(events, members)
+def bridge(members: DataFrame, users: DataFrame, role: str, group_col: str) -> DataFrame:
+    """Bridge from each pull request's group of staged ``members`` with a role to the user
+    dimension, accumulated over all its events, plus (-1, -1)."""
+    pairs = (members.filter((F.col("role") == role) & F.col("listed") & F.col("pull_request_id").isNotNull())
+             .select(F.col("pull_request_id").alias(group_col), "user_id").distinct())
     dim = checked_broadcast(users.filter(F.col("pk_id") != -1).select("user_id", "pk_id"))
-    joined = (pairs.join(dim, "user_id", "inner")
-              .select(F.col("group_id").alias(group_col), F.col("pk_id").alias("user_dim_id"))
-              .distinct())
-    unknown = events.sparkSession.range(1).select(
+    joined = pairs.join(dim, "user_id").select(group_col, F.col("pk_id").alias("user_dim_id")).distinct()
+    unknown = members.sparkSession.range(1).select(
         F.lit(-1).cast("bigint").alias(group_col), F.lit(-1).cast("bigint").alias("user_dim_id"))
     return joined.unionByName(unknown)
 
 
-def bridge_assignees(events: DataFrame, users: DataFrame) -> DataFrame:
-    return bridge(events, users, "assignees", "asignees_group_id")
+def bridge_assignees(members: DataFrame, users: DataFrame) -> DataFrame:
+    return bridge(members, users, "assignee", "asignees_group_id")
 
 
-def bridge_reviewers(events: DataFrame, users: DataFrame) -> DataFrame:
-    return bridge(events, users, "requested_reviewers", "reviewers_group_id")
+def bridge_reviewers(members: DataFrame, users: DataFrame) -> DataFrame:
+    return bridge(members, users, "reviewer", "reviewers_group_id")
 
 
 # ---------------------------------------------------------------- pull-request fact
@@ -62,44 +54,31 @@ PR_MEASURES = ("additions", "deletions", "changed_files", "commits", "comments",
 
 
 def pull_request_event_rows(events: DataFrame) -> DataFrame:
-    """One row per distinct event id with the natural ids and values the PR fact needs."""
-    pr = F.col(PR)
-    rows = events.select(
-        F.col("id").alias("event_id"),
-        parse_utc("created_at").alias("event_at"),
-        pr["id"].alias("pr_id"),
-        F.col("org.id").alias("org_nk"),
-        pr["head"]["repo"]["id"].alias("head_repo_nk"),
-        pr["base"]["repo"]["id"].alias("base_repo_nk"),
-        F.col("actor.id").alias("actor_nk"),
-        pr["user"]["id"].alias("user_nk"),
-        pr["merged_by"]["id"].alias("merged_by_nk"),
-        pr["head"]["repo"]["owner"]["id"].alias("owner_nk"),
-        add_group_key(pr["assignees"], F.coalesce(pr["id"], F.lit(-1))).alias("assignee_group_id"),
-        add_group_key(pr["requested_reviewers"], F.coalesce(pr["id"], F.lit(-1))).alias(
-            "reviewers_group_id"),
-        parse_utc(pr["created_at"]).alias("created_ts"),
-        parse_utc(pr["updated_at"]).alias("updated_ts"),
-        parse_utc(pr["closed_at"]).alias("closed_ts"),
-        parse_utc(pr["merged_at"]).alias("merged_ts"),
-        *[pr[m].alias(m) for m in PR_MEASURES],
-        pr["state"].alias("state"),
-        pr["author_association"].alias("author_association"),
-        pr["merged"].alias("merged_flag"),
-        pr["mergeable"].alias("mergeable_flag"),
-    )
-    return dedupe_by_key(rows, ["event_id"])
-
-
+    """The natural ids and values that the PR fact takes from each staged event."""
+    group = F.coalesce("pull_request_id", F.lit(-1))
+    return events.select(
+        "event_id", "event_at",
+        F.col("pull_request_id").alias("pr_id"), F.col("org_id").alias("org_nk"),
+        F.col("head_repo_id").alias("head_repo_nk"), F.col("base_repo_id").alias("base_repo_nk"),
+        F.col("actor_id").alias("actor_nk"), F.col("user_id").alias("user_nk"),
+        F.col("merged_by_id").alias("merged_by_nk"), F.col("head_repo_owner_id").alias("owner_nk"),
+        add_group_key("assignees_count", group).alias("assignee_group_id"),
+        add_group_key("reviewers_count", group).alias("reviewers_group_id"),
+        *[parse_utc(f"{when}_at").alias(f"{when}_ts") for when in ("created", "updated", "closed", "merged")],
+        *PR_MEASURES, "state", "author_association",
+        F.col("merged").alias("merged_flag"), F.col("mergeable").alias("mergeable_flag"))
+
+
+# Lookups in build order: name, key it adds, natural id, dimension, the dimension's natural id.
 PR_FACT_LOOKUPS = (
-    ("pull_request_id", "pr_id", "pull_request", "pull_request_id"),
-    ("organization_id", "org_nk", "organization", "organization_id"),
-    ("head_branch", "head_repo_nk", "branch", "repo_id"),
-    ("base_branch", "base_repo_nk", "branch", "repo_id"),
-    ("actor_id", "actor_nk", "user", "user_id"),
-    ("user_id", "user_nk", "user", "user_id"),
-    ("merged_by_id", "merged_by_nk", "user", "user_id"),
-    ("owner_repo", "owner_nk", "user", "user_id"),
+    ("pull_request", "pull_request_id", "pr_id", "pull_request", "pull_request_id"),
+    ("organization", "organization_id", "org_nk", "organization", "organization_id"),
+    ("head_branch", "head_branch", "head_repo_nk", "branch", "repo_id"),
+    ("base_branch", "base_branch", "base_repo_nk", "branch", "repo_id"),
+    ("actor", "actor_id", "actor_nk", "user", "user_id"),
+    ("user", "user_id", "user_nk", "user", "user_id"),
+    ("merged_by", "merged_by_id", "merged_by_nk", "user", "user_id"),
+    ("owner_repo", "owner_repo", "owner_nk", "user", "user_id"),
 )
 
 PR_FACT_COLUMNS = (
@@ -112,18 +91,16 @@ PR_FACT_COLUMNS = (
     "canceled")
 
 
-def resolve_pull_request_keys(rows: DataFrame, dims: dict[str, DataFrame],
-                              stages: list | None = None) -> DataFrame:
-    """Apply the eight lookups of the PR fact in build order. When ``stages`` is
-    a list, each intermediate result is appended to it (for join audits)."""
-    out = rows
+def resolve_pull_request_keys(rows: DataFrame, dims: dict[str, DataFrame], counts: JoinCounts | None = None) -> DataFrame:
+    """Apply the eight lookups of the PR fact in build order. ``counts`` takes the number
+    of rows before the first lookup and after each."""
+    out = counts.watch("events", rows) if counts else rows
     shipped = {}
-    for out_col, fact_col, dim_name, nk in PR_FACT_LOOKUPS:
+    for stage, out_col, fact_col, dim_name, nk in PR_FACT_LOOKUPS:
         if dim_name not in shipped:
             shipped[dim_name] = checked_broadcast(dims[dim_name].select(nk, "pk_id"))
         out = lookup_key(out, shipped[dim_name], {fact_col: nk}, out_col, broadcast_rows=None)
-        if stages is not None:
-            stages.append((out_col, out))
+        out = counts.watch(stage, out) if counts else out
     return out
 
 
@@ -159,11 +136,11 @@ def finish_pull_request_fact(resolved: DataFrame) -> DataFrame:
     )
 
 
-def fact_pull_request(events: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Pull-request fact at event grain. ``dims`` holds the user, organization,
-    pull_request and branch dimensions."""
+def fact_pull_request(events: DataFrame, dims: dict[str, DataFrame], counts: JoinCounts | None = None) -> DataFrame:
+    """Pull-request fact at event grain, from staged events. ``dims`` holds the user,
+    organization, pull_request and branch dimensions."""
     rows = pull_request_event_rows(events)
-    return finish_pull_request_fact(resolve_pull_request_keys(rows, dims))
+    return finish_pull_request_fact(resolve_pull_request_keys(rows, dims, counts))
 
 
 # ---------------------------------------------------------------- file-change fact
@@ -177,29 +154,30 @@ FILE_FACT_COLUMNS = (
 FILE_CHANGE_KEY = ("pull_request_id", "commit_sha", "file_sha", "filename", "parent_sha")
 
 
-def file_change_rows(events: DataFrame) -> DataFrame:
-    """One row per distinct (PR, commit, file sha, filename, parent sha), taken
-    from the newest event carrying it; events without commits or files keep a row."""
-    pr = F.col(PR)
-    rows = commit_file_rows(
-        events,
-        extra=[F.col("org.id").alias("org_nk"),
-               pr["head"]["repo"]["id"].alias("head_repo_nk"),
-               pr["head"]["repo"]["owner"]["id"].alias("owner_nk"),
-               pr["base"]["repo"]["id"].alias("base_repo_id")],
-        keep_eventless=True)
-    return latest_by(rows, list(FILE_CHANGE_KEY), [("event_at", True), ("event_num", True)])
+def newest_file_changes(rows: DataFrame) -> DataFrame:
+    """One row per distinct (PR, commit, file sha, filename, parent sha), taken from
+    the newest event carrying it."""
+    return of_newest_event(rows, list(FILE_CHANGE_KEY))
+
+
+def with_commitless(commit_files: DataFrame, events: DataFrame) -> DataFrame:
+    """Staged commit files, and a row with null commit fields for each event without commits."""
+    types = dict(commit_files.dtypes)
+    bare = events.filter(F.col("listed_commits") <= 0)
+    kept = {"event_id", "event_at", "pull_request_id", "org_id", "head_repo_id", "head_repo_owner_id"}
+    return commit_files.select(*COMMIT_FILE_COLUMNS).unionByName(bare.select(*[
+        F.col(c) if c in kept else F.lit(0 if c == "parent_ordinal" else None).cast(types[c]).alias(c)
+        for c in COMMIT_FILE_COLUMNS]))
 
 
-def commit_dimension_keys(events: DataFrame) -> DataFrame:
+def commit_dimension_keys(contexts: DataFrame) -> DataFrame:
     """(PR id, commit sha) to the commit dimension key of the newest event
     carrying that commit in that PR."""
-    rows = commit_context_rows(events, outer=False).filter(F.col("c.sha").isNotNull())
-    keyed = rows.select("pr_id", F.col("c.sha").alias("commit_sha"), "event_at", "event_num",
-                        *label_commit_columns())
-    newest = latest_by(keyed, ["pr_id", "commit_sha"], [("event_at", True), ("event_num", True)])
-    return newest.select(F.col("pr_id").alias("pull_request_id"), "commit_sha",
+    named = contexts.filter(F.col("commit_sha").isNotNull()).select(
+        "event_id", "event_at", "commit_sha", F.col("pull_request_id").alias("pr_id"), *label_commit_columns())
+    keyed = named.select("event_id", "event_at", F.col("pr_id").alias("pull_request_id"), "commit_sha",
                          commit_key().alias("commit_pk"))
+    return of_newest_event(keyed, ["pull_request_id", "commit_sha"]).drop("event_id", "event_at")
 
 
 def parent_dates(changes: DataFrame) -> DataFrame:
@@ -209,12 +187,13 @@ def parent_dates(changes: DataFrame) -> DataFrame:
             .agg(F.max("committed_ts").alias("parent_ts")))
 
 
-def fact_file_changes(events: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """File-change fact. ``dims`` holds user, organization, branch and file
-    dimensions; commit keys follow the commit dimension's rows."""
-    rows = file_change_rows(events).withColumn("committed_ts", parse_utc("committer_date"))
-    keys = commit_dimension_keys(events)
-    rows = rows.join(keys, ["pull_request_id", "commit_sha"], "left")
+def fact_file_changes(changes: DataFrame, contexts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """File-change fact from staged commit files (see :func:`with_commitless`) and commits in their
+    contexts. ``dims`` holds user, organization, branch and file dimensions; commit keys follow
+    the commit dimension's rows."""
+    rows = newest_file_changes(changes).withColumn("committed_ts", parse_utc("committer_date"))
+    rows = rows.withColumnsRenamed({"org_id": "org_nk", "head_repo_id": "head_repo_nk", "head_repo_owner_id": "owner_nk"})
+    rows = rows.join(commit_dimension_keys(contexts), ["pull_request_id", "commit_sha"], "left")
     rows = lookup_key(rows.withColumn("__file_pk", hash_key("file_sha", "filename")),
                       dims["file"], {"__file_pk": "pk_id"}, "file_pk_raw")
     rows = lookup_key(rows, dims["branch"], {"head_repo_nk": "repo_id"}, "branch_id")
@@ -344,10 +323,3 @@ def apply_documented_rules(events: DataFrame) -> DataFrame:
             "author_blog"),
     )
     return dedupe_by_key(rows, ["event_id"])
-
-
-__all__ = [
-    "COMMIT_DIM_COLUMNS", "event_number", "bridge_assignees", "bridge_reviewers",
-    "fact_pull_request", "fact_file_changes", "extract_event_facts",
-    "extract_pull_request_snapshots", "apply_documented_rules",
-]

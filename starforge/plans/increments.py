@@ -126,11 +126,12 @@ DIM_MERGES = {
 
 
 def batch_dimensions(events: DataFrame) -> dict[str, DataFrame]:
+    rows = staging.event_rows(events)
     return {
         "dim_user": dimensions.dim_user(staging.stage_users(events)),
         "dim_organization": dimensions.dim_organization(staging.stage_organizations(events)),
-        "dim_pull_request": dimensions.dim_pull_request(events),
-        "dim_branch": dimensions.dim_branch(events),
+        "dim_pull_request": dimensions.dim_pull_request(rows),
+        "dim_branch": dimensions.dim_branch(rows),
     }
 
 
@@ -174,7 +175,7 @@ def append_fact_pull_request_increment(fact: DataFrame, dims: dict[str, DataFram
             merged[name] = spark.read.parquet(folder)
         lookup = {"user": merged["dim_user"], "organization": merged["dim_organization"],
                   "pull_request": merged["dim_pull_request"], "branch": merged["dim_branch"]}
-        new_rows = facts.fact_pull_request(events, lookup).select(*current.columns)
+        new_rows = facts.fact_pull_request(staging.stage_pull_request_events(events), lookup).select(*current.columns)
         publish(new_rows, fact_dir)
         record_files(spark, state_root, batch)
         events.unpersist()

@@ -22,7 +22,7 @@ from starforge.functions.times import (
 )
 from starforge.operators.joins import join_by_text
 from starforge.operators.keys import latest_by
-from starforge.plans.staging import PR, dedupe_by_key, event_number
+from starforge.plans.staging import PR, commit_file_rows, dedupe_by_key, event_commit_lists, event_number
 
 NEWEST = [("event_at", True), ("event_num", True)]
 
@@ -469,9 +469,9 @@ def classify_file_languages(events: DataFrame) -> DataFrame:
 def file_change_metrics(events: DataFrame) -> DataFrame:
     """Line and patch measures by base repository and commit month, counting a
     merge commit's files once (first parent only)."""
-    from starforge.plans.facts import file_change_rows
+    from starforge.plans.facts import newest_file_changes
 
-    rows = file_change_rows(events).filter(
+    rows = newest_file_changes(commit_file_rows(event_commit_lists(events))).filter(
         (F.col("file_sha").isNotNull() | F.col("filename").isNotNull())
         & (F.col("parent_ordinal") == 0))
     rows = rows.withColumn("committed_ts", parse_utc("committer_date"))

@@ -54,14 +54,8 @@ def _empty_if_null(arr: Column) -> Column:
     return F.coalesce(arr, F.array())
 
 
-def stage_users(events: DataFrame) -> DataFrame:
-    """Every user profile snapshot carried by events, from nine roles, as one flat
-    table of the 32 user fields; identical profiles collapse to one row.
-
-    All nine roles come from one scan: each event yields an array of its
-    profiles, which is exploded once. The distinct is combined on the map side,
-    so a hot account's identical profiles shrink per task before the shuffle.
-    """
+def profiles() -> Column:
+    """The user profiles that an event carries in nine roles, brought to the 32 user fields."""
     pr = F.col(PR)
     singles = F.array(
         _full(F.col("actor")),
@@ -75,13 +69,24 @@ def stage_users(events: DataFrame) -> DataFrame:
     committers = F.flatten(F.transform(
         _empty_if_null(pr["commits_list"]),
         lambda c: F.array(conform_user(c["author"]), conform_user(c["committer"]))))
-    profiles = F.concat(singles, assignees, reviewers, committers)
-    return (events.select(F.explode(profiles).alias("u"))
+    return F.concat(singles, assignees, reviewers, committers)
+
+
+def distinct_profiles(parsed: DataFrame) -> DataFrame:
+    """Each different profile of a column ``profiles`` once. Equal ones of a hot account
+    collapse within each task before the shuffle."""
+    return (parsed.select(F.explode("profiles").alias("u"))
             .filter(F.col("u").isNotNull() & F.col("u.id").isNotNull())
             .select("u.*")
             .distinct())
 
 
+def stage_users(events: DataFrame) -> DataFrame:
+    """Every user profile snapshot carried by events, from nine roles, as one flat
+    table of the 32 user fields; identical profiles collapse to one row."""
+    return distinct_profiles(events.select(profiles().alias("profiles")))
+
+
 # ---------------------------------------------------------------- organizations
 
 
@@ -98,9 +103,20 @@ def stage_organizations(events: DataFrame, fields: tuple[str, ...] | None = None
 # ---------------------------------------------------------------- events
 
 
+# What the staged events keep of the repositories at both ends of a pull request.
+REPO_SNAPSHOT_FIELDS = (
+    "id", "full_name", "default_branch", "open_issues", "open_issues_count", "forks", "forks_count",
+    "stargazers_count", "watchers_count", "pushed_at", "description", "language", "license",
+    "fork", "archived", "private", "size")
+
+
+def repo_snapshot(repo: Column) -> Column:
+    return F.when(repo.isNotNull(), F.struct(*[repo[f].alias(f) for f in REPO_SNAPSHOT_FIELDS]))
+
+
 def event_columns() -> list[Column]:
-    """Event-grain columns: the event, its PR snapshot's scalar fields, and the
-    head and base repository ids and shas."""
+    """Event-grain columns: the event, its PR snapshot's scalar fields, the head and
+    base repositories as the event saw them, and the lengths of its lists."""
     pr = F.col(PR)
     return [
         F.col("id").alias("event_id"),
@@ -144,9 +160,17 @@ def event_columns() -> list[Column]:
         pr["base"]["repo"]["full_name"].alias("base_repo_full_name"),
         F.coalesce(F.size(pr["assignees"]), F.lit(0)).alias("assignees_count"),
         F.coalesce(F.size(pr["requested_reviewers"]), F.lit(0)).alias("reviewers_count"),
+        F.coalesce(F.size(pr["commits_list"]), F.lit(0)).alias("listed_commits"),
+        repo_snapshot(pr["head"]["repo"]).alias("head_repo"),
+        repo_snapshot(pr["base"]["repo"]).alias("base_repo"),
     ]
 
 
+def event_rows(events: DataFrame) -> DataFrame:
+    """The event-grain columns of every delivery; repeated ones stay."""
+    return events.select(*event_columns())
+
+
 STAGED_EVENT_COLUMNS = ("event_id", "event_at", "action", "pull_request_id", "actor_id",
                         "repo_id", "org_id")
 
@@ -164,104 +188,110 @@ def stage_pull_request_events(events: DataFrame, columns: tuple[str, ...] | None
 # ---------------------------------------------------------------- members
 
 
-def stage_event_members(events: DataFrame) -> DataFrame:
-    """Distinct (event, role, member) rows for assignees and requested reviewers."""
+def members() -> Column:
+    """An event's assignees and requested reviewers; ``listed`` is false for one only named as the single assignee."""
     pr = F.col(PR)
-    assignees = F.concat(F.array(pr["assignee"]), _empty_if_null(pr["assignees"]))
-    members = F.concat(
-        F.transform(assignees, lambda u: F.struct(F.lit("assignee").alias("role"),
-                                                  u["id"].alias("user_id"))),
-        F.transform(_empty_if_null(pr["requested_reviewers"]),
-                    lambda u: F.struct(F.lit("reviewer").alias("role"),
-                                       u["id"].alias("user_id"))))
-    return (events.select(F.col("id").alias("event_id"), pr["id"].alias("pull_request_id"),
-                          F.explode(members).alias("m"))
+
+    def role(users: Column, name: str, listed: bool) -> Column:
+        return F.transform(users, lambda u: F.struct(F.lit(name).alias("role"), u["id"].alias("user_id"),
+                                                     F.lit(listed).alias("listed")))
+    return F.concat(role(F.array(pr["assignee"]), "assignee", False),
+                    role(_empty_if_null(pr["assignees"]), "assignee", True),
+                    role(_empty_if_null(pr["requested_reviewers"]), "reviewer", True))
+
+
+def distinct_members(parsed: DataFrame) -> DataFrame:
+    """(event, role, member) rows of a column ``members``, with whether a list names the member."""
+    return (parsed.select("event_id", "pull_request_id", F.explode("members").alias("m"))
             .filter(F.col("m.user_id").isNotNull())
-            .select("event_id", "m.role", "m.user_id", "pull_request_id")
-            .distinct())
+            .groupBy("event_id", "m.role", "m.user_id", "pull_request_id")
+            .agg(F.max("m.listed").alias("listed")))
+
+
+def stage_event_members(events: DataFrame) -> DataFrame:
+    """Distinct (event, role, member) rows for assignees and requested reviewers."""
+    parsed = events.select(F.col("id").alias("event_id"), F.col(PR)["id"].alias("pull_request_id"),
+                           members().alias("members"))
+    return distinct_members(parsed).drop("listed")
 
 
 # ---------------------------------------------------------------- commits
 
 
-def _event_commits(events: DataFrame, outer: bool = False,
-                   extra: list[Column] | None = None) -> DataFrame:
-    pr = F.col(PR)
-    explode = F.explode_outer if outer else F.explode
-    return events.select(
-        F.col("id").alias("event_id"),
-        parse_utc("created_at").alias("event_at"),
-        event_number("id").alias("event_num"),
-        pr["id"].alias("pull_request_id"),
-        *(extra or []),
-        explode(pr["commits_list"]).alias("c"))
+def commits(files: bool = True) -> Column:
+    """An event's commits with the fields that staging keeps; of patches, only their length in characters."""
+    def of_file(f: Column) -> Column:
+        return F.struct(f["sha"].alias("file_sha"), f["filename"].alias("filename"), f["status"].alias("status"),
+                        *[f[c].alias(c) for c in ("additions", "deletions", "changes")],
+                        F.char_length(f["patch"]).alias("patch_chars"))
 
+    def of_commit(c: Column) -> Column:
+        return F.struct(
+            c["sha"].alias("commit_sha"), c["commit"]["message"].alias("message"),
+            c["commit"]["committer"]["date"].alias("committer_date"),
+            c["author"]["id"].alias("author_user_id"), c["committer"]["id"].alias("committer_user_id"),
+            *[c["stats"][n].alias(n) for n in ("additions", "deletions", "total")],
+            c["commit"]["comment_count"].alias("comment_count"),
+            F.transform(c["parents"], lambda p: p["sha"]).alias("parents"),
+            *([F.transform(c["files"], of_file).alias("files")] if files else []))
+    return F.transform(F.col(PR)["commits_list"], of_commit)
 
-def stage_event_commits(events: DataFrame) -> DataFrame:
-    """One row per distinct (event, commit) with the commit's dates and totals."""
-    rows = (_event_commits(events)
-            .filter(F.col("c.sha").isNotNull())
-            .select(
-                "event_id",
-                F.col("c.sha").alias("commit_sha"),
-                "pull_request_id",
-                parse_utc("c.commit.committer.date").alias("committed_at"),
-                F.col("c.commit.message").alias("message"),
-                F.col("c.stats.additions").alias("additions"),
-                F.col("c.stats.deletions").alias("deletions"),
-                F.col("c.stats.total").alias("total"),
-                F.col("c.commit.comment_count").alias("comment_count"),
-                F.greatest(F.coalesce(F.size("c.parents"), F.lit(0)), F.lit(0)).alias("parent_count"),
-            ))
+
+# What commit files keep of their event, so that facts on files need no join with events.
+FILE_CONTEXT = ("event_id", "event_at", "pull_request_id", "org_id", "head_repo_id", "head_repo_owner_id")
+
+
+def file_context() -> list[Column]:
+    pr = F.col(PR)
+    return [F.col("id").alias("event_id"), parse_utc("created_at").alias("event_at"), pr["id"].alias("pull_request_id"),
+            F.col("org.id").alias("org_id"), pr["head"]["repo"]["id"].alias("head_repo_id"),
+            pr["head"]["repo"]["owner"]["id"].alias("head_repo_owner_id")]
+
+
+def distinct_commits(parsed: DataFrame) -> DataFrame:
+    """One row per (event, commit) of a column ``commits``; those without a sha are left out."""
+    rows = (parsed.select("event_id", "pull_request_id", F.explode("commits").alias("c"))
+            .filter(F.col("c.commit_sha").isNotNull())
+            .select("event_id", "c.commit_sha", "pull_request_id",
+                    parse_utc("c.committer_date").alias("committed_at"),
+                    "c.message", "c.additions", "c.deletions", "c.total", "c.comment_count",
+                    F.greatest(F.coalesce(F.size("c.parents"), F.lit(0)), F.lit(0)).alias("parent_count")))
     return dedupe_by_key(rows, ["event_id", "commit_sha"])
 
 
-def commit_file_rows(events: DataFrame, extra: list[Column] | None = None,
-                     keep_eventless: bool = False) -> DataFrame:
-    """(event, commit, file, parent) rows; a commit without files keeps one row
-    with null file fields and one without parents a row with parent ordinal 0.
-    With ``keep_eventless`` an event without commits also keeps one row."""
-    base = _event_commits(events, outer=keep_eventless, extra=extra)
-    cols = [
-        "event_id", "event_at", "event_num", "pull_request_id",
-        *[c for c in base.columns if c not in ("event_id", "event_at", "event_num",
-                                                "pull_request_id", "c")],
-        F.col("c.sha").alias("commit_sha"),
-        F.col("c.commit.committer.date").alias("committer_date"),
-        F.col("c.author.id").alias("author_user_id"),
-        F.col("c.committer.id").alias("committer_user_id"),
-        F.posexplode_outer("c.files").alias("file_ordinal", "f"),
-        F.col("c.parents").alias("__parents"),
-    ]
-    with_files = base.select(*cols)
-    rows = with_files.select(
-        *[c for c in with_files.columns if c not in ("f", "__parents")],
-        F.col("f.sha").alias("file_sha"),
-        F.col("f.filename").alias("filename"),
-        F.col("f.status").alias("status"),
-        F.col("f.additions").alias("additions"),
-        F.col("f.deletions").alias("deletions"),
-        F.col("f.changes").alias("changes"),
-        F.char_length("f.patch").alias("patch_chars"),
-        F.posexplode_outer("__parents").alias("parent_ordinal", "p"),
-    )
-    return (rows.withColumn("parent_ordinal", F.coalesce("parent_ordinal", F.lit(0)))
-            .withColumn("parent_sha", F.col("p.sha")).drop("p"))
+def stage_event_commits(events: DataFrame) -> DataFrame:
+    """One row per distinct (event, commit) with the commit's dates and totals."""
+    return distinct_commits(events.select(F.col("id").alias("event_id"), F.col(PR)["id"].alias("pull_request_id"),
+                                          commits(files=False).alias("commits")))
 
 
 STAGED_COMMIT_FILE_COLUMNS = (
     "event_id", "commit_sha", "file_ordinal", "file_sha", "filename", "status",
     "additions", "deletions", "changes", "patch_chars", "parent_ordinal", "parent_sha")
+COMMIT_FILE_COLUMNS = (*STAGED_COMMIT_FILE_COLUMNS, "committer_date", "author_user_id", "committer_user_id",
+                       *FILE_CONTEXT[1:])
+
+
+def commit_file_rows(parsed: DataFrame) -> DataFrame:
+    """(event, commit, file, parent) rows of a column ``commits``; a commit without files keeps one
+    row with null file fields, and one without parents a row with parent ordinal 0."""
+    listed = parsed.select(*FILE_CONTEXT, F.explode("commits").alias("c"))
+    filed = listed.select("*", F.posexplode_outer("c.files").alias("file_ordinal", "f"))
+    rows = filed.select("*", F.posexplode_outer("c.parents").alias("parent_position", "parent_sha"))
+    return (rows.withColumn("parent_ordinal", F.coalesce("parent_position", F.lit(0)))
+            .select(*FILE_CONTEXT, "c.commit_sha", "c.committer_date", "c.author_user_id", "c.committer_user_id",
+                    "file_ordinal", "f.*", "parent_ordinal", "parent_sha")
+            .select(*COMMIT_FILE_COLUMNS))
+
+
+def event_commit_lists(events: DataFrame) -> DataFrame:
+    """What :func:`commit_file_rows` reads, for every delivery."""
+    return events.select(*file_context(), commits().alias("commits"))
 
 
 def stage_commit_files(events: DataFrame) -> DataFrame:
     """Distinct (event, commit, file, parent) rows with the parent ordinal."""
-    return (commit_file_rows(events)
-            .select(*STAGED_COMMIT_FILE_COLUMNS)
-            .withColumn("patch_chars", F.col("patch_chars").cast("int"))
-            .withColumn("file_ordinal", F.col("file_ordinal").cast("int"))
-            .withColumn("parent_ordinal", F.col("parent_ordinal").cast("int"))
-            .distinct())
+    return commit_file_rows(event_commit_lists(events)).select(*STAGED_COMMIT_FILE_COLUMNS).distinct()
 
 
 def stage_commits(events: DataFrame) -> DataFrame:
@@ -284,6 +314,30 @@ def stage_commits(events: DataFrame) -> DataFrame:
         F.col("p.sha").alias("parent_sha"))
 
 
+# ---------------------------------------------------------------- all tables from one read
+
+
+def parse_events(events: DataFrame) -> DataFrame:
+    """One row per delivery with a column for each grain of the staging layer.
+
+    Written once, it lets every staged table be made from its own columns alone: the
+    feed is read and parsed a single time, and its patches go no further than here.
+    """
+    return events.select(F.struct(*event_columns()).alias("event"), F.col("org").alias("organization"),
+                         F.array_distinct(profiles()).alias("profiles"), members().alias("members"),
+                         *file_context(), commits().alias("commits"))
+
+
+STAGED_TABLES = {
+    "users": distinct_profiles,
+    "organizations": lambda parsed: stage_organizations(parsed.select(F.col("organization").alias("org"))),
+    "events": lambda parsed: dedupe_by_key(parsed.select("event.*"), ["event_id"]),
+    "members": distinct_members,
+    "commits": distinct_commits,
+    "commit_files": lambda parsed: dedupe_by_key(commit_file_rows(parsed), list(STAGED_COMMIT_FILE_COLUMNS)),
+}
+
+
 # ---------------------------------------------------------------- wide table
 
 

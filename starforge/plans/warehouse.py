@@ -1,5 +1,6 @@
 """The two pipelines (raw to staging, staging to star) and checks on their output.
 
+Staging reads the raw events once; the star is built from the staged tables alone.
 Each table is published as a new version (see :mod:`starforge.sources.io`), so
 a rerun replaces the earlier output and a stopped run leaves no partial table.
 Dimensions are published and read back before bridges and facts use them:
@@ -9,7 +10,6 @@ facts then join against stable files instead of recomputing the dimensions.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,67 +23,21 @@ from starforge.operators.audit import (
     same_multiset,
 )
 from starforge.plans import calendars, dimensions, facts, staging
+from starforge.plans.model import DIMENSIONS, TABLES, add_faults
+from starforge.sources.event_lines import good_events, quarantine_bad_event_lines
 from starforge.sources.io import (
+    current_version,
     list_data_files,
     path_exists,
     publish,
     read_published,
+    switch_folder,
     write_text_marker,
+    written_once,
 )
-from starforge.sources.schema import USER
-
-STAGED_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "users": staging.stage_users,
-    "organizations": staging.stage_organizations,
-    "events": staging.stage_pull_request_events,
-    "members": staging.stage_event_members,
-    "commits": staging.stage_event_commits,
-    "commit_files": staging.stage_commit_files,
-}
-
-WAREHOUSE_TABLES = ("dim_user", "dim_organization", "dim_pull_request", "dim_branch",
-                    "dim_file", "dim_commit", "dim_date", "dim_time", "bridge_assignees",
-                    "bridge_reviewers", "fact_pull_request", "fact_file_changes")
-
-# Primary key of each warehouse table.
-TABLE_KEYS = {
-    "dim_user": ("pk_id",), "dim_organization": ("pk_id",), "dim_pull_request": ("pk_id",),
-    "dim_branch": ("pk_id",), "dim_file": ("pk_id",), "dim_commit": ("pk_id",),
-    "dim_date": ("date_key",), "dim_time": ("time_key",),
-    "bridge_assignees": ("asignees_group_id", "user_dim_id"),
-    "bridge_reviewers": ("reviewers_group_id", "user_dim_id"),
-    "fact_pull_request": ("pk_id",), "fact_file_changes": ("pk_id",),
-}
-
-# Declared references from facts and bridges to dimensions:
-# (from table, from column, to table, to column).
-REFERENCES = (
-    ("fact_pull_request", "pull_request_id", "dim_pull_request", "pk_id"),
-    ("fact_pull_request", "organization_id", "dim_organization", "pk_id"),
-    ("fact_pull_request", "head_branch", "dim_branch", "pk_id"),
-    ("fact_pull_request", "base_branch", "dim_branch", "pk_id"),
-    ("fact_pull_request", "actor_id", "dim_user", "pk_id"),
-    ("fact_pull_request", "user_id", "dim_user", "pk_id"),
-    ("fact_pull_request", "merged_by_id", "dim_user", "pk_id"),
-    ("fact_pull_request", "owner_repo", "dim_user", "pk_id"),
-    ("fact_pull_request", "created_at_date", "dim_date", "date_key"),
-    ("fact_pull_request", "created_at_time", "dim_time", "time_key"),
-    ("fact_file_changes", "commit_id", "dim_commit", "pk_id"),
-    ("fact_file_changes", "file_id", "dim_file", "pk_id"),
-    ("fact_file_changes", "branch_id", "dim_branch", "pk_id"),
-    ("fact_file_changes", "organization_id", "dim_organization", "pk_id"),
-    ("fact_file_changes", "author_id", "dim_user", "pk_id"),
-    ("fact_file_changes", "committer_id", "dim_user", "pk_id"),
-    ("fact_file_changes", "repo_owner_id", "dim_user", "pk_id"),
-    ("fact_file_changes", "committed_at_date", "dim_date", "date_key"),
-    ("fact_file_changes", "committed_at_time", "dim_time", "time_key"),
-    ("bridge_assignees", "user_dim_id", "dim_user", "pk_id"),
-    ("bridge_reviewers", "user_dim_id", "dim_user", "pk_id"),
-)
+from starforge.sources.schema import EVENT_SCHEMA
 
-# Largest text width, in characters, declared for warehouse text columns.
-TEXT_WIDTHS = {"default": 65535, "date_key": 8, "time_key": 6, "created_at_date": 8,
-               "created_at_time": 6, "committed_at_date": 8, "committed_at_time": 6}
+WAREHOUSE_TABLES = tuple(TABLES)
 
 
 def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -96,101 +50,87 @@ def counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFram
 
 
 def stage_raw_events(events: DataFrame, staging_root: str) -> DataFrame:
-    """Write the six staged tables under ``staging_root``; one row per table
-    with its row count. Repeated deliveries never add rows anywhere."""
+    """Write the six staged tables under ``staging_root`` from one read of the events; one
+    row per table with its row count. Repeated deliveries never add rows anywhere."""
     spark = events.sparkSession
-    counts = []
-    for name, build in STAGED_TABLES.items():
-        folder = publish(build(events), os.path.join(staging_root, name))
-        counts.append((name, spark.read.parquet(folder).count()))
-    return counts_frame(spark, counts)
+    with written_once(staging.parse_events(events), staging_root) as parsed:
+        folders = {name: publish(build(parsed), os.path.join(staging_root, name))
+                   for name, build in staging.STAGED_TABLES.items()}
+    return counts_frame(spark, [(n, spark.read.parquet(folder).count()) for n, folder in folders.items()])
+
+
+def staged_tables(spark: SparkSession, staging_root: str) -> dict[str, DataFrame]:
+    """The staged tables, read with the types that follow from the declared event schema."""
+    none = staging.parse_events(spark.createDataFrame([], EVENT_SCHEMA))
+    return {name: read_published(spark, os.path.join(staging_root, name), schema=build(none).schema)
+            for name, build in staging.STAGED_TABLES.items()}
 
 
 # ---------------------------------------------------------------- star
 
 
-def calendar_years(events: DataFrame) -> tuple[int, int]:
-    """First and last year of the PR creation and commit dates in events."""
-    pr = F.col(staging.PR)
-    dates = events.select(
-        F.year(parse_utc(pr["created_at"])).alias("y1"),
-        F.transform(F.coalesce(pr["commits_list"], F.array()),
-                    lambda c: F.year(parse_utc(c["commit"]["committer"]["date"]))).alias("ys"))
-    row = dates.select(F.least(F.min("y1"), F.min(F.array_min("ys"))).alias("lo"),
-                       F.greatest(F.max("y1"), F.max(F.array_max("ys"))).alias("hi")).first()
-    lo = row["lo"] if row and row["lo"] is not None else 2000
-    hi = row["hi"] if row and row["hi"] is not None else lo
-    return int(lo), int(hi)
+def calendar_years(*dates: DataFrame) -> tuple[int, int]:
+    """First and last year of the dates in the first column of each table."""
+    rows = [df.select(F.year(parse_utc(df.columns[0])).alias("y")).agg(F.min("y"), F.max("y")).first() for df in dates]
+    years = [y for row in rows for y in row if y is not None] or [2000]
+    return min(years), max(years)
 
 
-def build_dimensions(events: DataFrame, root: str, users: DataFrame | None = None,
-                     orgs: DataFrame | None = None,
-                     commit_events: DataFrame | None = None) -> dict[str, str]:
-    """Publish the six event dimensions and the two calendars; return folders.
+def fact_dims(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimensions as the facts name them."""
+    return {name.removeprefix("dim_"): tables[name] for name in DIMENSIONS}
 
-    ``commit_events`` may be the same events read with only the commit and
-    file leaves (see ``COMMIT_SCHEMA``); the commit-level builders use it.
-    """
-    spark = events.sparkSession
-    commit_events = commit_events if commit_events is not None else events
-    users = users if users is not None else staging.stage_users(events)
-    orgs = orgs if orgs is not None else staging.stage_organizations(events)
-    lo, hi = calendar_years(commit_events)
-    start, end = calendars.year_bounds(lo, hi)
+
+def build_star(staged: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Dimensions, then bridges, then facts, each published under ``root``; return their folders."""
+    spark = staged["events"].sparkSession
+    events, members, files = staged["events"], staged["members"], staged["commit_files"]
+    contexts = dimensions.staged_commit_contexts(events, staged["commits"])
+    start, end = calendars.year_bounds(*calendar_years(events.select("created_at"), files.select("committer_date")))
+    changes = facts.with_commitless(files, events)
+    dims: dict[str, DataFrame] = {}
     builders = {
-        "dim_user": lambda: dimensions.dim_user(users),
-        "dim_organization": lambda: dimensions.dim_organization(orgs),
+        "dim_user": lambda: dimensions.dim_user(staged["users"]),
+        "dim_organization": lambda: dimensions.dim_organization(staged["organizations"]),
         "dim_pull_request": lambda: dimensions.dim_pull_request(events),
         "dim_branch": lambda: dimensions.dim_branch(events),
-        "dim_file": lambda: dimensions.dim_file(commit_events),
-        "dim_commit": lambda: dimensions.dim_commit(commit_events),
+        "dim_file": lambda: dimensions.dim_file(dimensions.staged_file_pairs(events, files)),
+        "dim_commit": lambda: dimensions.dim_commit(contexts),
         "dim_date": lambda: calendars.dim_date(spark, start, end),
         "dim_time": lambda: calendars.dim_time(spark),
-    }
-    return {name: publish(build(), os.path.join(root, name)) for name, build in builders.items()}
-
-
-def fact_dims(spark: SparkSession, folders: dict[str, str]) -> dict[str, DataFrame]:
-    read = spark.read.parquet
-    return {"user": read(folders["dim_user"]), "organization": read(folders["dim_organization"]),
-            "pull_request": read(folders["dim_pull_request"]),
-            "branch": read(folders["dim_branch"]), "file": read(folders["dim_file"]),
-            "commit": read(folders["dim_commit"])}
-
-
-def build_star(events: DataFrame, root: str, users: DataFrame | None = None,
-               orgs: DataFrame | None = None,
-               commit_events: DataFrame | None = None) -> dict[str, str]:
-    """Dimensions, then bridges, then facts, each published under ``root``."""
-    spark = events.sparkSession
-    commit_events = commit_events if commit_events is not None else events
-    folders = build_dimensions(events, root, users, orgs, commit_events)
-    dims = fact_dims(spark, folders)
-    later = {
-        "bridge_assignees": lambda: facts.bridge_assignees(events, dims["user"]),
-        "bridge_reviewers": lambda: facts.bridge_reviewers(events, dims["user"]),
+        "bridge_assignees": lambda: facts.bridge_assignees(members, dims["user"]),
+        "bridge_reviewers": lambda: facts.bridge_reviewers(members, dims["user"]),
         "fact_pull_request": lambda: facts.fact_pull_request(events, dims),
-        "fact_file_changes": lambda: facts.fact_file_changes(commit_events, dims),
+        "fact_file_changes": lambda: facts.fact_file_changes(changes, contexts, dims),
     }
-    for name, build in later.items():
+    folders = {}
+    for name, build in builders.items():
         folders[name] = publish(build(), os.path.join(root, name))
+        if name in DIMENSIONS:
+            dims[name.removeprefix("dim_")] = spark.read.parquet(folders[name])
     return folders
 
 
-def read_staged_users(spark: SparkSession, staging_root: str) -> DataFrame:
-    return read_published(spark, os.path.join(staging_root, "users"), schema=USER)
+def build_warehouse(spark: SparkSession, staging_root: str, presentation_root: str) -> DataFrame:
+    """Staging to star: build and publish the twelve tables from the staged ones, and count them."""
+    folders = build_star(staged_tables(spark, staging_root), presentation_root)
+    return counts_frame(spark, [(n, spark.read.parquet(folders[n]).count()) for n in WAREHOUSE_TABLES])
 
 
-def build_warehouse(events: DataFrame, staging_root: str, presentation_root: str,
-                    commit_events: DataFrame | None = None) -> DataFrame:
-    """Staging to star: read staged users and organizations with declared
-    schemas, build and publish the twelve tables, and count them."""
-    spark = events.sparkSession
-    users = read_staged_users(spark, staging_root)
-    orgs = read_published(spark, os.path.join(staging_root, "organizations"))
-    folders = build_star(events, presentation_root, users, orgs, commit_events)
-    return counts_frame(spark, [(n, spark.read.parquet(folders[n]).count())
-                                for n in WAREHOUSE_TABLES])
+def warehouse_from_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Raw JSON lines to the finished star; one row per layer and table with its row count.
+
+    ``lines`` has ``file_name``, ``line_no``, ``landed_at`` and ``line`` (see
+    :func:`~starforge.sources.event_lines.read_line_files` for a folder of files). Bad
+    lines go to the table ``quarantine``. The calendars are written but not counted.
+    """
+    staging_root, presentation = os.path.join(root, "staging"), os.path.join(root, "presentation")
+    publish(quarantine_bad_event_lines(lines), os.path.join(root, "quarantine"))
+    staged = stage_raw_events(good_events(lines), staging_root)
+    built = build_warehouse(lines.sparkSession, staging_root, presentation)
+    return (staged.select(F.lit("staging").alias("layer"), "*")
+            .unionByName(built.filter(~F.col("table_name").isin("dim_date", "dim_time"))
+                         .select(F.lit("presentation").alias("layer"), "*")))
 
 
 def warehouse_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -203,7 +143,8 @@ def ensure_warehouse(events: DataFrame, root: str) -> dict[str, DataFrame]:
     spark = events.sparkSession
     marker = os.path.join(root, "_BUILT")
     if not path_exists(spark, marker):
-        build_star(events, root)
+        stage_raw_events(events, os.path.join(root, "staging"))
+        build_warehouse(spark, os.path.join(root, "staging"), root)
         write_text_marker(spark, marker, "complete\n")
     return warehouse_tables(spark, root)
 
@@ -212,11 +153,13 @@ def ensure_warehouse(events: DataFrame, root: str) -> dict[str, DataFrame]:
 
 
 def export_bi_extracts(tables: dict[str, DataFrame], export_root: str, files: int = 1) -> DataFrame:
-    """One compact extract per table: ``files`` data files and nothing else."""
+    """One compact extract per table in a folder of its name: ``files`` data files and nothing
+    else. A rerun replaces the folder (see :func:`~starforge.sources.io.switch_folder`)."""
     spark = next(iter(tables.values())).sparkSession
     rows = []
     for name, df in tables.items():
-        folder = publish(df, os.path.join(export_root, name), files=files, markers=False)
+        folder = os.path.join(export_root, name)
+        switch_folder(df, folder, files)
         data = [f for f in list_data_files(spark, folder) if not f.startswith((".", "_"))]
         rows.append((name, len(data), spark.read.parquet(folder).count()))
     schema = StructType([StructField("table_name", StringType(), False),
@@ -225,49 +168,73 @@ def export_bi_extracts(tables: dict[str, DataFrame], export_root: str, files: in
     return spark.createDataFrame(rows, schema)
 
 
+def split_dimension_load(tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write the rows of each dimension that its declared table accepts under ``root/accepted``, and
+    those it refuses, with the ``faults`` of each, under ``root/refused``; one row per table with the counts."""
+    spark = next(iter(tables.values())).sparkSession
+    rows = []
+    for name in DIMENSIONS:
+        judged = add_faults(tables[name], TABLES[name])
+        accepted = publish(judged.filter(F.size("faults") == 0).drop("faults"), os.path.join(root, "accepted", name))
+        refused = publish(judged.filter(F.size("faults") > 0), os.path.join(root, "refused", name))
+        counts = [spark.read.parquet(folder).count() for folder in (accepted, refused)]
+        rows.append((name, sum(counts), *counts))
+    return spark.createDataFrame(rows, "table_name string, rows bigint, accepted_rows bigint, refused_rows bigint")
+
+
 def register_warehouse_catalog(spark: SparkSession, root: str, database: str) -> DataFrame:
-    """Register each warehouse table over its newest folder as a SQL table in
-    ``database``; return one row per (table, column)."""
-    from starforge.sources.io import current_version
+    """Register each warehouse table over its newest folder as a SQL table in ``database``; return
+    one row per (table, column).
 
+    Keys, references and text widths are table properties: ``warehouse.key``,
+    ``warehouse.reference.<column>`` and ``warehouse.width.<column>``.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     rows = []
-    for name in WAREHOUSE_TABLES:
+    for name, table in TABLES.items():
         folder = current_version(spark, os.path.join(root, name))
         df = spark.read.parquet(folder)
+        properties = {"warehouse.key": ",".join(table.key)}
+        properties |= {f"warehouse.reference.{c}": f"{to}.{TABLES[to].key[0]}" for c, to in table.references.items()}
+        properties |= {f"warehouse.width.{c}": str(table.width(c)) for c in table.types if table.width(c)}
+        listed = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet",
-                                  schema=df.schema)
-        keys = set(TABLE_KEYS[name]) | ({"pk_id"} if "pk_id" in df.columns else set())
-        for field in df.schema.fields:
-            rows.append((name, field.name, field.dataType.simpleString(), field.name not in keys))
-    schema = "table_name string, column_name string, data_type string, nullable boolean"
-    return spark.createDataFrame(rows, schema)
+        spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet", schema=df.schema)
+        spark.sql(f"ALTER TABLE `{database}`.`{name}` SET TBLPROPERTIES ({listed})")
+        rows += [(name, f.name, f.dataType.simpleString(), f.name not in table.key) for f in df.schema.fields]
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, nullable boolean")
+
+
+def catalog_references(spark: SparkSession, database: str) -> DataFrame:
+    """(table, column, target) of every reference that the catalog declares."""
+    found = []
+    for table in spark.catalog.listTables(database):
+        properties = spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{table.name}`").collect()
+        found += [(table.name, p["key"].removeprefix("warehouse.reference."), p["value"])
+                  for p in properties if p["key"].startswith("warehouse.reference.")]
+    return spark.createDataFrame(found, "table_name string, column_name string, target string")
 
 
 # ---------------------------------------------------------------- checks
 
 
 def warehouse_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    return audit_primary_keys({n: (tables[n], TABLE_KEYS[n]) for n in WAREHOUSE_TABLES})
+    return audit_primary_keys({n: (tables[n], t.key) for n, t in TABLES.items()})
 
 
 def warehouse_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    return audit_foreign_keys(tables, REFERENCES)
+    return audit_foreign_keys(tables, [(n, c, to, TABLES[to].key[0])
+                                       for n, t in TABLES.items() for c, to in t.references.items()])
 
 
 def warehouse_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    declared = {}
-    for name in WAREHOUSE_TABLES:
-        keys = set(TABLE_KEYS[name])
-        cols = {}
-        for f in tables[name].schema.fields:
-            width = None
-            if isinstance(f.dataType, StringType):
-                width = TEXT_WIDTHS.get(f.name, TEXT_WIDTHS["default"])
-            cols[f.name] = (f.name in keys or f.name == "pk_id", width)
-        declared[name] = cols
-    return audit_columns(tables, declared)
+    """Null and width violations of every declared column of every table."""
+    parts = [audit_columns(tables[n], {c: (t.required(c), t.width(c)) for c in t.types})
+             .select(F.lit(n).alias("table_name"), "*") for n, t in TABLES.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def check_replay_invariance(events: DataFrame, root_once: str, root_twice: str) -> DataFrame:

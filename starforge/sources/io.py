@@ -13,6 +13,8 @@ import datetime as _dt
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,23 +58,13 @@ def _new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = (),
-            files: int | None = None, markers: bool = True) -> str:
-    """Write ``df`` as a new version of the table at ``table_dir``; return its folder.
-
-    ``files`` fixes the number of data files (a repartition, so every writer task
-    still runs in parallel upstream); ``markers=False`` leaves no success marker or
-    summary file, only data files.
-    """
+def publish(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new version of the table at ``table_dir``; return its folder."""
     spark = df.sparkSession
     version = _new_version()
     tmp = os.path.join(table_dir, f"_tmp-{version}")
     final = os.path.join(table_dir, f"v-{version}")
-    out = df.repartition(files) if files else df
-    writer = out.write.mode("errorifexists")
-    if not markers:
-        writer = (writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-                  .option("parquet.summary.metadata.level", "NONE"))
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(tmp)
@@ -82,6 +74,54 @@ def publish(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = (),
     return final
 
 
+@contextmanager
+def written_once(df: DataFrame, root: str) -> Iterator[DataFrame]:
+    """``df`` as a table written under ``root`` for this run alone, and removed when the run is done with it.
+
+    Several tables can be made from it without computing it again, and a lost executor's
+    work starts from it.
+    """
+    spark = df.sparkSession
+    folder = os.path.join(root, f"_run-{_new_version()}")
+    df.write.mode("errorifexists").parquet(folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        fs, path, _ = _fs(spark, folder)
+        fs.delete(path, True)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    fs, path, jvm = _fs(spark, old)
+    target = jvm.org.apache.hadoop.fs.Path(new)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(path, target):
+        raise OSError(f"could not move {old} to {new}")
+
+
+def switch_folder(df: DataFrame, folder: str, files: int = 1) -> None:
+    """Make ``folder`` hold ``df`` in at most ``files`` data files and nothing else.
+
+    The new files are complete before they take the folder's place. The folder they replace
+    moves to ``_replaced`` beside it, from where the next run puts it back if this one stops
+    in between. Nothing is deleted: how long replaced folders are kept is up to the storage.
+    """
+    spark = df.sparkSession
+    root, name = os.path.split(folder.rstrip("/"))
+    replaced = os.path.join(root, "_replaced")
+    if not path_exists(spark, folder):
+        older = sorted(n for n in list_names(spark, replaced) if n.startswith(f"{name}@"))
+        if older:
+            _rename(spark, os.path.join(replaced, older[-1]), folder)
+    version = _new_version()
+    fresh = os.path.join(root, f"_new-{name}@{version}")
+    (df.repartition(files).write.mode("errorifexists")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(fresh))
+    if path_exists(spark, folder):
+        _rename(spark, folder, os.path.join(replaced, f"{name}@{version}"))
+    _rename(spark, fresh, folder)
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest published version of a table, or None."""
     fs, path, _ = _fs(spark, table_dir)
