@@ -508,11 +508,14 @@ def user_dimension_changes(spark, data_dir):
 
 
 def append_fact_pull_request_increment(spark, data_dir):
-    tables = _warehouse(spark, data_dir)
-    seed = {n: tables[n] for n in inc.DIM_MERGES}
-    return inc.append_fact_pull_request_increment(
-        tables["fact_pull_request"], seed, _lines(spark, data_dir),
-        _feed_root(spark, data_dir, "fact_increments"))
+    fact = inc.append_fact_pull_request_increment(_warehouse(spark, data_dir), _lines(spark, data_dir),
+                                                  _feed_root(spark, data_dir, "fact_increments"))
+    return fact.select(*fct.PR_FACT_SHORT_COLUMNS)
+
+
+def load_warehouse_increment(spark, data_dir):
+    return inc.load_warehouse_increment(_warehouse(spark, data_dir), _lines(spark, data_dir),
+                                        _feed_root(spark, data_dir, "warehouse_increments"))
 
 
 def refresh_date_dimension(spark, data_dir):

@@ -48,26 +48,20 @@ def fresh_keys(new: DataFrame, taken: DataFrame, key: Sequence[str], pk: str = "
                           .drop("__clash"))
 
 
-def merge_dimension(current: DataFrame, updates: DataFrame, key: Sequence[str],
-                    fixed: Sequence[str], pk: str = "pk_id",
-                    unknown_overrides: dict | None = None, keep_rows: bool = False) -> DataFrame:
-    """Upsert ``updates`` into ``current`` by natural ``key``.
-
-    Members only in ``current`` stay as they are; members only in ``updates``
-    are inserted with a free surrogate key; members in both keep ``pk``, the
-    key and the ``fixed`` (type 0) columns from ``current`` and take every other
-    column from ``updates``. The result has exactly one unknown member, the
-    current one if there is any. Of several current rows with one key the one with
-    the smallest ``pk`` stays; ``keep_rows`` keeps and updates them all, for
-    dimensions that hold a member in several contexts.
+def merge_members(current: DataFrame, updates: DataFrame, key: Sequence[str], fixed: Sequence[str],
+                  taken: DataFrame, pk: str = "pk_id") -> DataFrame:
+    """Known members after an upsert of ``updates``, which has one row per key.
+
+    Members only in ``current`` stay as they are; members only in ``updates`` are
+    inserted with a surrogate key that is not in ``taken``; members in both keep ``pk``,
+    the key and the ``fixed`` (type 0) columns from ``current`` and take every other
+    column from ``updates``.
     """
     cols = current.columns
     # Both sides are written out first: the merge then plans over two stored
     # tables instead of over the (large) plans that built them.
-    cur = cut_lineage(current.filter(F.col(pk) != -1) if keep_rows else one_per_key(current, key, pk))
-    upd = cut_lineage(one_per_key(updates, key, pk))
+    c, u = cut_lineage(current).alias("c"), cut_lineage(updates).alias("u")
     keep = set(key) | set(fixed) | {pk}
-    c, u = cur.alias("c"), upd.alias("u")
     cond = [F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")) for k in key]
     in_cur = F.col(f"c.{pk}").isNotNull()
     in_upd = F.col(f"u.{pk}").isNotNull()
@@ -83,8 +77,21 @@ def merge_dimension(current: DataFrame, updates: DataFrame, key: Sequence[str],
                          .select(*[pick(n) for n in cols], in_cur.alias("__kept")))
     kept = joined.filter("__kept").drop("__kept")
     fresh = joined.filter(~F.col("__kept")).drop("__kept", pk)
-    inserted = fresh_keys(fresh, current.select(pk), key, pk).select(*cols)
-    merged = kept.unionByName(inserted)
+    return kept.unionByName(fresh_keys(fresh, taken.select(pk), key, pk).select(*cols))
+
+
+def merge_dimension(current: DataFrame, updates: DataFrame, key: Sequence[str],
+                    fixed: Sequence[str], pk: str = "pk_id",
+                    unknown_overrides: dict | None = None, keep_rows: bool = False) -> DataFrame:
+    """Upsert ``updates`` into the whole dimension ``current`` by natural ``key`` (see :func:`merge_members`).
+
+    The result has exactly one unknown member, the current one if there is any. Of
+    several current rows with one key the one with the smallest ``pk`` stays;
+    ``keep_rows`` keeps and updates them all, for dimensions that hold a member in
+    several contexts.
+    """
+    known = current.filter(F.col(pk) != -1) if keep_rows else one_per_key(current, key, pk)
+    merged = merge_members(known, one_per_key(updates, key, pk), key, fixed, current, pk)
     unknown = current.filter(F.col(pk) == -1).limit(1)
     if unknown_overrides or unknown.isEmpty():
         return add_unknown_member(merged, overrides=unknown_overrides)

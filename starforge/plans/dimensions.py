@@ -238,9 +238,10 @@ CONTEXT_OF_COMMIT = ("message", "total", "additions", "deletions", "comment_coun
 def event_commit_contexts(events: DataFrame) -> DataFrame:
     """Each commit of each event with its pull request; an event without commits keeps one row."""
     pr = F.col(PR)
-    return (events.select(pr["id"].alias("pull_request_id"), *[pr[c].alias(f"pr_{c}") for c in CONTEXT_OF_EVENT],
+    return (events.select(F.col("id").alias("event_id"), parse_utc("created_at").alias("event_at"),
+                          pr["id"].alias("pull_request_id"), *[pr[c].alias(f"pr_{c}") for c in CONTEXT_OF_EVENT],
                           F.explode_outer(pr["commits_list"]).alias("c"))
-            .select("pull_request_id", *[f"pr_{c}" for c in CONTEXT_OF_EVENT], F.col("c.sha").alias("commit_sha"),
+            .select("event_id", "event_at", "pull_request_id", *[f"pr_{c}" for c in CONTEXT_OF_EVENT], F.col("c.sha").alias("commit_sha"),
                     F.col("c.commit.message").alias("message"), "c.stats.total", "c.stats.additions", "c.stats.deletions",
                     F.col("c.commit.comment_count").alias("comment_count")))
 
@@ -258,6 +259,11 @@ def staged_commit_contexts(events: DataFrame, commits: DataFrame) -> DataFrame:
                      "left").drop(found["event_id"]).drop("of")
 
 
+def newest_contexts(contexts: DataFrame) -> DataFrame:
+    """Each commit of each pull request as the newest event with it saw them."""
+    return of_newest_event(contexts, ["pull_request_id", "commit_sha"])
+
+
 def label_commit_columns():
     """The labelled commit dimension columns over commits in their contexts."""
     msg = F.col("message")

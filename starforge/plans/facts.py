@@ -81,14 +81,12 @@ PR_FACT_LOOKUPS = (
     ("owner_repo", "owner_repo", "owner_nk", "user", "user_id"),
 )
 
-PR_FACT_COLUMNS = (
+# Columns of the fact that say what happened when and to whom, without the other measures and dates.
+PR_FACT_SHORT_COLUMNS = (
     "pk_id", "event_id", "event_at", "pull_request_id", "organization_id", "head_branch",
     "base_branch", "actor_id", "user_id", "merged_by_id", "owner_repo", "assignee_group_id",
-    "reviewers_group_id", "created_at_date", "created_at_time", "updated_at_date",
-    "updated_at_time", "closed_at_date", "closed_at_time", "merged_at_date", "merged_at_time",
-    "additions", "deletions", "changed_files", "commits", "comments", "review_comments",
-    "state", "author_association", "merged", "mergeable", "different_time_pullrequest",
-    "canceled")
+    "reviewers_group_id", "created_at_date", "created_at_time", "state", "merged", "canceled",
+    "different_time_pullrequest")
 
 
 def resolve_pull_request_keys(rows: DataFrame, dims: dict[str, DataFrame], counts: JoinCounts | None = None) -> DataFrame:

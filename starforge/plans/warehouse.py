@@ -10,6 +10,7 @@ facts then join against stable files instead of recomputing the dimensions.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,38 +77,50 @@ def calendar_years(*dates: DataFrame) -> tuple[int, int]:
     return min(years), max(years)
 
 
-def fact_dims(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The dimensions as the facts name them."""
-    return {name.removeprefix("dim_"): tables[name] for name in DIMENSIONS}
+def star_builders(staged: dict[str, DataFrame], dim: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """What makes each warehouse table from the staged ones, in build order.
 
-
-def build_star(staged: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Dimensions, then bridges, then facts, each published under ``root``; return their folders."""
-    spark = staged["events"].sparkSession
+    ``dim`` gives a finished dimension by its short name; bridges and facts ask for them,
+    so the dimensions must be stored before those are made.
+    """
     events, members, files = staged["events"], staged["members"], staged["commit_files"]
+    spark = events.sparkSession
     contexts = dimensions.staged_commit_contexts(events, staged["commits"])
-    start, end = calendars.year_bounds(*calendar_years(events.select("created_at"), files.select("committer_date")))
-    changes = facts.with_commitless(files, events)
-    dims: dict[str, DataFrame] = {}
-    builders = {
+
+    def dates() -> DataFrame:
+        years = calendar_years(events.select("created_at"), files.select("committer_date"))
+        return calendars.dim_date(spark, *calendars.year_bounds(*years))
+
+    def dims() -> dict[str, DataFrame]:
+        return {name.removeprefix("dim_"): dim(name.removeprefix("dim_")) for name in DIMENSIONS}
+
+    return {
         "dim_user": lambda: dimensions.dim_user(staged["users"]),
         "dim_organization": lambda: dimensions.dim_organization(staged["organizations"]),
         "dim_pull_request": lambda: dimensions.dim_pull_request(events),
         "dim_branch": lambda: dimensions.dim_branch(events),
         "dim_file": lambda: dimensions.dim_file(dimensions.staged_file_pairs(events, files)),
         "dim_commit": lambda: dimensions.dim_commit(contexts),
-        "dim_date": lambda: calendars.dim_date(spark, start, end),
+        "dim_date": dates,
         "dim_time": lambda: calendars.dim_time(spark),
-        "bridge_assignees": lambda: facts.bridge_assignees(members, dims["user"]),
-        "bridge_reviewers": lambda: facts.bridge_reviewers(members, dims["user"]),
-        "fact_pull_request": lambda: facts.fact_pull_request(events, dims),
-        "fact_file_changes": lambda: facts.fact_file_changes(changes, contexts, dims),
+        "bridge_assignees": lambda: facts.bridge_assignees(members, dim("user")),
+        "bridge_reviewers": lambda: facts.bridge_reviewers(members, dim("user")),
+        "fact_pull_request": lambda: facts.fact_pull_request(events, dims()),
+        "fact_file_changes": lambda: facts.fact_file_changes(facts.with_commitless(files, events), contexts, dims()),
     }
-    folders = {}
-    for name, build in builders.items():
+
+
+def fact_dims(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimensions as the facts name them."""
+    return {name.removeprefix("dim_"): tables[name] for name in DIMENSIONS}
+
+
+def build_star(staged: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Dimensions, then bridges, then facts, each published under ``root``; return their folders."""
+    spark = staged["events"].sparkSession
+    folders: dict[str, str] = {}
+    for name, build in star_builders(staged, lambda n: spark.read.parquet(folders[f"dim_{n}"])).items():
         folders[name] = publish(build(), os.path.join(root, name))
-        if name in DIMENSIONS:
-            dims[name.removeprefix("dim_")] = spark.read.parquet(folders[name])
     return folders
 
 
