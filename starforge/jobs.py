@@ -23,7 +23,7 @@ from starforge.plans import calendars as cal
 from starforge.plans import dimensions as dims
 from starforge.plans import facts as fct
 from starforge.plans import increments as inc
-from starforge.plans import learning, metrics, networks, reviewing, staging
+from starforge.plans import history, learning, metrics, networks, reviewing, staging
 from starforge.plans import warehouse as wh
 from starforge.session import configure, work_dir
 from starforge.sources import event_lines as lines_src
@@ -544,6 +544,35 @@ def commit_file_churn_by_language_month(spark, data_dir):
     return metrics.commit_file_churn_by_language_month(_commit_events(spark, data_dir))
 
 
+# ---------------------------------------------------------------- history
+
+
+@_stored
+def fact_pull_request_lifecycle(spark, data_dir):
+    return history.fact_pull_request_lifecycle(_pr_events(spark, data_dir))
+
+
+@_stored
+def repository_daily_snapshot(spark, data_dir):
+    return history.repository_daily_snapshot(_profile_events(spark, data_dir))
+
+
+def contributor_retention(spark, data_dir):
+    return history.contributor_retention(_pr_events(spark, data_dir))
+
+
+def files_changed_together(spark, data_dir):
+    return history.files_changed_together(_pr_events(spark, data_dir), _commit_events(spark, data_dir))
+
+
+def find_overlapping_pull_requests(spark, data_dir):
+    return history.find_overlapping_pull_requests(_profile_events(spark, data_dir), _commit_events(spark, data_dir))
+
+
+def knowledge_concentration_by_repo(spark, data_dir):
+    return history.knowledge_concentration_by_repo(_commit_events(spark, data_dir), resolve_commit_authors(spark, data_dir))
+
+
 # ---------------------------------------------------------------- streams
 
 
