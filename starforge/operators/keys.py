@@ -101,18 +101,17 @@ def newer_versions(df: DataFrame, key: str, version: str, strict: bool = True) -
     versions never match.
 
     Equal to a self-join on the key filtered by the version comparison, but
-    computed as a comparison with the key's smallest version over the distinct
-    pairs, so no key's rows are ever paired with each other and a hot key is
-    first reduced to its distinct versions by a map-side aggregate.
+    computed as a comparison with the key's smallest version, so no key's rows are
+    ever paired with each other. The smallest versions are aggregated on the map side
+    and joined back, which adaptive execution can spread over tasks for a hot key.
     """
     pairs = (df.select(key, version)
              .filter(F.col(key).isNotNull() & F.col(version).isNotNull())
              .distinct())
     if not strict:
         return pairs
-    smallest = F.min(version).over(Window.partitionBy(key))
-    return (pairs.withColumn("__min", smallest)
-            .filter(F.col(version) > F.col("__min")).drop("__min"))
+    smallest = pairs.groupBy(key).agg(F.min(version).alias("__min"))
+    return pairs.join(smallest, key).filter(F.col(version) > F.col("__min")).drop("__min")
 
 
 def add_group_key(members: Column | str, group_id: Column | str) -> Column:

@@ -22,6 +22,9 @@ SESSION_SETTINGS = {
     # and driver memory than the not-null filters it could add. Lookups filter
     # null keys themselves.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Streams keep a row for each key they have seen, on disk rather than in the executor's heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

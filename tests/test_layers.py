@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starforge.plans import staging
 from starforge.plans import warehouse as wh
+from starforge.plans.increments import load_warehouse_increment
 from starforge.plans.model import TABLES, add_faults
 from starforge.sources.event_lines import good_events, quarantine_bad_event_lines, read_line_files
 from starforge.sources.schema import EVENT_SCHEMA
@@ -240,3 +241,14 @@ def test_the_catalog_knows_references(spark, star, root):
     assert len(found) == 21 and ("fact_pull_request", "created_at_date", "dim_date.date_key") in found
     assert "pk_id" in str(spark.sql("SHOW TBLPROPERTIES layers_test.dim_user ('warehouse.key')").collect())
     assert spark.table("layers_test.dim_user").count() == 7
+
+
+def test_a_batch_of_lines_brings_every_table_up_to_date(spark, star, events, tmp_path):
+    more = [event("9", "2024-01-05T10:00:00Z", "opened", id=901, title="Other", user=user(8), commits_list=[SECOND]), EVENTS[0]]
+    lines = spark.createDataFrame([("f", i, json.dumps(e)) for i, e in enumerate(more)], "file_name string, line_no long, line string")
+    lines = lines.withColumn("landed_at", F.current_timestamp())
+    for added in (True, False):
+        found = {r["table_name"]: r for r in load_warehouse_increment(star, lines, str(tmp_path / "grown")).collect()}
+        assert found["fact_pull_request"]["added_rows"] == added
+    whole = wh.ensure_warehouse(events.unionByName(good_events(lines.limit(1))), str(tmp_path / "whole"))
+    assert {n: r["rows_after"] for n, r in found.items()} == {n: whole[n].count() for n in found}
