@@ -3,8 +3,8 @@
 The folder holds ``pr_events.parquet`` (the parsed event feed),
 ``event_lines.parquet`` (raw landed JSON lines) and ``user_dim_prior.parquet``
 (a user dimension left by an earlier load). Jobs that write tables keep them
-under the session's shared checkpoint folder (``spark.checkpoint.dir``), in a
-subfolder per job and input, so a rerun replaces or resumes its own output.
+under ``spark.starforge.tables.dir``, or else the session's shared checkpoint folder,
+in a subfolder per job and input, so a rerun replaces or resumes its own output.
 Every job returns a DataFrame; nothing is collected here.
 """
 
@@ -25,7 +25,7 @@ from starforge.plans import facts as fct
 from starforge.plans import increments as inc
 from starforge.plans import history, learning, metrics, networks, reviewing, staging
 from starforge.plans import warehouse as wh
-from starforge.session import configure, work_dir
+from starforge.session import configure, tables_dir
 from starforge.sources import event_lines as lines_src
 from starforge.sources.io import (
     content_version,
@@ -79,7 +79,7 @@ def _prior_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _root(spark: SparkSession, data_dir: str, job: str) -> str:
     tag = hashlib.md5(qualified_path(spark, data_dir).encode("utf-8")).hexdigest()[:12]
-    return work_dir(spark, job, tag)
+    return tables_dir(spark, job, tag)
 
 
 def _feed_root(spark: SparkSession, data_dir: str, job: str) -> str:

@@ -65,6 +65,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_dir(spark), "starforge", *parts)
 
 
+def tables_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder for tables that later runs build on.
+
+    They lie where ``spark.starforge.tables.dir`` says, and without that setting in the
+    work folder. Clusters may clear checkpoints, so a real warehouse sets it.
+    """
+    root = spark.conf.get("spark.starforge.tables.dir", None)
+    return os.path.join(root, *parts) if root else work_dir(spark, *parts)
+
+
 def cut_lineage(df):
     """Write ``df`` to the shared checkpoint folder and continue from there.
 
