@@ -2,11 +2,13 @@
 
 Notices that the library knows are templates, kept as postings: for each word, the
 templates and places that hold it. One pass over the corpus counts in how many
-files each of those words stands. A file then looks up the words of highest
-inverse document frequency that it has; each posting of such a word proposes a
-template and the place where it would begin. A proposal counts if enough of the
-template's words stand where they should and its mandatory phrase stands there
-word by word. Exact phrases given by the caller are searched for besides.
+files each of those words stands. Every template is anchored at the word of highest
+inverse document frequency in its mandatory phrase, without which it can't match. A
+file looks up the anchors that it has; each posting of one proposes a template and the
+place where it would begin. A proposal counts if enough of the template's words stand
+where they should and its mandatory phrase stands there word by word. No word is too
+common to be an anchor, and no file has too many. Exact phrases given by the caller
+are searched for besides.
 
 Built-in expressions do all the work in rows, without a shuffle of texts. The
 templates are part of the program, so that the literals made from them are small.
@@ -46,6 +48,16 @@ TEMPLATES = (
     ("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0",
      "mozilla public license v 2 0"),
+    ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation "
+     "either version 2 of the license", "free software foundation either version 2 of the license"),
+    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation "
+     "either version 3 of the license", "free software foundation either version 3 of the license"),
+    ("agpl-3", "licensed under the gnu affero general public license version 3", "gnu affero general public license version 3"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+     "copy modify and or distribute this software for any purpose"),
+    ("epl-2", "made available under the terms of the eclipse public license 2 0", "eclipse public license 2 0"),
+    ("boost", "distributed under the boost software license version 1 0", "boost software license version 1 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
 )
@@ -78,20 +90,16 @@ def document_frequencies(words: DataFrame, column: str, vocabulary: list[str]) -
     return dict(words.select(F.explode(held).alias("w")).groupBy("w").count().collect())
 
 
-def template_matches(words: Column, weights: Mapping[str, float], templates, rarest: int,
-                     min_weight: float, min_share: float) -> Column:
+def template_matches(words: Column, weights: Mapping[str, float], templates, min_share: float) -> Column:
     """(template, start, share) of each notice that the words hold."""
-    postings = {w: [(t, p) for t, (_, notice, _) in enumerate(templates)
-                    for p, x in enumerate(notice.split()) if x == w] for w in weights}
-    rare = {w: x for w, x in weights.items() if x >= min_weight}
-    nothing = F.expr("cast(array() as array<struct<template:int,start:int,share:double>>)")
-    if not rare:
-        return nothing
-
-    # The file's words of the highest weight, rarest first.
-    ordered = F.array(*[F.lit(w) for w in sorted(rare, key=lambda w: (-rare[w], w))])
-    index = F.create_map(*[x for w in rare for x in (F.lit(w), F.array(*[
-        F.struct(F.lit(t).alias("t"), F.lit(p).alias("p")) for t, p in postings[w]]))])
+    postings: dict[str, list[tuple[int, int]]] = {}
+    for t, (_, notice, phrase) in enumerate(templates):
+        anchor = max(phrase.split(), key=lambda w: (weights[w], len(w), w))
+        place = notice[:notice.index(phrase)].count(" ") + phrase.split().index(anchor)
+        postings.setdefault(anchor, []).append((t, place))
+    rare = F.array(*[F.lit(w) for w in postings])
+    index = F.create_map(*[x for w, places in postings.items() for x in (F.lit(w), F.array(*[
+        F.struct(F.lit(t).alias("t"), F.lit(p).alias("p")) for t, p in places]))])
     notices = F.array(*[literal(n) for _, n, _ in templates])
     phrases = F.array(*[literal(k) for _, _, k in templates])
     phrase_at = F.array(*[F.lit(n[:n.index(k)].count(" ")) for _, n, k in templates])
@@ -112,23 +120,21 @@ def template_matches(words: Column, weights: Mapping[str, float], templates, rar
         return F.array_distinct(F.flatten(F.transform(places, lambda x: F.transform(
             F.element_at(index, x["w"]), lambda p: F.struct(p["t"].alias("t"), (x["i"] - p["p"]).alias("start"))))))
 
-    found = let(F.slice(F.array_intersect(ordered, words), 1, rarest), lambda anchors: F.when(
+    nothing = F.expr("cast(array() as array<struct<template:int,start:int,share:double>>)")
+    found = let(F.array_intersect(rare, words), lambda anchors: F.when(
         F.size(anchors) > 0, F.filter(F.transform(propose(anchors), check), lambda m: m["share"] >= min_share)))
     return F.coalesce(found, nothing)
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", phrases: Mapping[str, str] = PHRASES,
-                  templates=TEMPLATES, rarest: int = 4, max_file_share: float = 0.2,
-                  min_share: float = 0.6) -> DataFrame:
+                  templates=TEMPLATES, min_share: float = 0.6) -> DataFrame:
     """Adds the licences that each file names.
 
     New columns: ``n_words``; ``n_base``, ``first_word`` and ``last_word`` (number
     of places of the exact phrases, smallest and largest of them, or null);
     ``base_labels`` (array) from those phrases; ``notices``, an array of (template,
     start, share of its words in place); ``labels`` (array) from both; ``score``,
-    1 for an exact phrase, else the largest share, or 0. Words in more than
-    ``max_file_share`` of all files aren't looked up; of the others, each file
-    looks up the ``rarest`` it has.
+    1 for an exact phrase, else the largest share, or 0.
     """
     column = temp("words")
     out = docs.withColumn(column, lower_words(F.col(text)))
@@ -139,7 +145,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: Mapping[str, str
     words = F.col(column)
     base = [phrase_starts(words, p) for p in phrases]
     out = out.withColumns({temp(f"base{i}"): b for i, b in enumerate(base)} | {
-        "notices": template_matches(words, weights, templates, rarest, 1 - max_file_share, min_share),
+        "notices": template_matches(words, weights, templates, min_share),
         "n_words": F.size(words).cast("long")})
     starts = F.concat(*[F.col(temp(f"base{i}")) for i in range(len(phrases))])
     names = F.array(*[F.when(F.size(temp(f"base{i}")) > 0, F.lit(label)) for i, label in enumerate(phrases.values())])

@@ -135,7 +135,7 @@ def notices(spark):
 
 
 def test_license_phrases(notices):
-    for r in license_scan.scan_licenses(notices, max_file_share=0.9).collect():
+    for r in license_scan.scan_licenses(notices).collect():
         words = words_of(r.text)
         found = [(i, label) for phrase, label in license_scan.PHRASES.items()
                  for i in range(len(words)) if words[i:i + len(phrase.split())] == phrase.split()]
@@ -146,9 +146,20 @@ def test_license_phrases(notices):
 
 
 def test_license_notices(notices):
-    labels = {r.doc_id: r.labels for r in license_scan.scan_licenses(notices, max_file_share=0.9).collect()}
+    labels = {r.doc_id: r.labels for r in license_scan.scan_licenses(notices).collect()}
     assert labels == {0: ["mit"], 1: ["cc-by-nc"], 2: [], 3: [], 4: [], 5: ["gpl-3"], 6: [], 7: [], 8: ["mit"]}
 
 
+def test_common_notices_and_several_in_one_file(spark):
+    header = """This is free software: you can redistribute it under the terms of the GNU General Public License as published
+    by the Free Software Foundation, either version 3 of the License, or any later version."""
+    both = "mozilla mit gnu " + " and ".join(n for _, n, _ in license_scan.TEMPLATES)
+    texts = [header if i % 3 == 0 else "the license of the software is unknown" for i in range(30)] + [both]
+    found = license_scan.scan_licenses(spark.createDataFrame(enumerate(texts), "doc_id long, text string"))
+    labels = {r.doc_id: r.labels for r in found.collect()}
+    assert [labels[i] for i in range(30)] == [["gpl-3"] if i % 3 == 0 else [] for i in range(30)]
+    assert labels[30] == sorted({label for label, _, _ in license_scan.TEMPLATES})
+
+
 def test_licenses_of_nothing(no_docs):
     assert license_scan.scan_licenses(no_docs).count() == 0
