@@ -388,7 +388,7 @@ def cancellation_rate_by_organization(spark, data_dir):
 
 
 def reviewer_workload(spark, data_dir):
-    events = _events(spark, data_dir)
+    events = _profile_events(spark, data_dir)
     return metrics.reviewer_workload(events, dims.dim_user(staging.stage_users(events)))
 
 
