@@ -72,7 +72,7 @@ def test_export_leaves_only_data_files(spark, small, tmp_path):
     assert len(rows) == 12
     for name, r in rows.items():
         assert 1 <= r["files"] <= 2
-        folder = next(p for p in (tmp_path / "exports" / name).iterdir() if p.name.startswith("v-"))
+        folder = tmp_path / "exports" / name
         assert all(f.name.startswith("part-") for f in folder.iterdir() if not f.name.startswith(".")), name
 
 
