@@ -81,21 +81,23 @@ class Slice:
         return b" ".join(held.translate(LOWER).split()).decode()
 
 
-class Bitmap:
-    """A set of hashes as bits; it may hold others, too, but lacks none of its own."""
+def bitmap_of(keys: DataFrame) -> np.ndarray:
+    """The hashes in a column ``key`` as a set of bits, in words of 64, that Spark sets.
+
+    It may hold other hashes, too, but lacks none of its own.
+    """
+    at = F.col("key").bitwiseAND((1 << BITMAP_BITS) - 1)
+    found = keys.groupBy(F.shiftright(at, 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(key & 63 AS int)))").alias("bits")).toArrow()
+    words = np.zeros(1 << BITMAP_BITS - 6, np.int64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return words.view(np.uint64)
 
-    def __init__(self, keys: DataFrame):
-        """``keys`` has a column ``key``. Spark sets the bits; the driver gets them in words of 64."""
-        at = F.col("key").bitwiseAND((1 << BITMAP_BITS) - 1)
-        found = keys.groupBy(F.shiftright(at, 6).alias("word")).agg(
-            F.expr("bit_or(shiftleft(1L, cast(key & 63 AS int)))").alias("bits")).toArrow()
-        self.words = np.zeros(1 << BITMAP_BITS - 6, np.int64)
-        self.words[found["word"].to_numpy()] = found["bits"].to_numpy()
 
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        at = keys & np.uint64((1 << BITMAP_BITS) - 1)
-        words = self.words.view(np.uint64)[(at >> np.uint64(6)).astype(np.int64)]
-        return (words >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+def holds(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys & np.uint64((1 << BITMAP_BITS) - 1)
+    words = bitmap[(at >> np.uint64(6)).astype(np.int64)]
+    return (words >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def hashed(keys: list[np.ndarray]) -> pa.RecordBatch:
@@ -126,7 +128,7 @@ def frequent_in_shards(texts: DataFrame, support: int, longest: int) -> DataFram
     two = frequent(texts.mapInArrow(pairs, "key long, n long"))
     if longest == 2:
         return two
-    known = texts.sparkSession.sparkContext.broadcast(Bitmap(two))
+    known = texts.sparkSession.sparkContext.broadcast(bitmap_of(two))
 
     def longer(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in stream:
@@ -134,7 +136,7 @@ def frequent_in_shards(texts: DataFrame, support: int, longest: int) -> DataFram
                 part, keys = Slice(batch), []
                 for size, hashes, inside in part.phrases(longest):
                     if size == 2:
-                        pair = inside & known.value.holds(sharded(part, batch, hashes))
+                        pair = inside & holds(known.value, sharded(part, batch, hashes))
                         held = pair
                     elif size > 2:
                         held = held[:len(hashes)] & pair[size - 2:]
@@ -154,14 +156,14 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", suppo
     texts = texts.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(1 << SHARD_BITS)).cast("int"))
     frequent = frequent_in_shards(texts, support, longest)
     known = texts.sparkSession.sparkContext.broadcast(
-        Bitmap(frequent.select(F.shiftrightunsigned("key", SHARD_BITS).alias("key")).distinct()))
+        bitmap_of(frequent.select(F.shiftrightunsigned("key", SHARD_BITS).alias("key")).distinct()))
 
     def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in stream:
             for batch in slices(whole, "text", SLICE_BYTES):
                 part = Slice(batch)
                 for size, hashes, inside in part.phrases(longest):
-                    held = np.flatnonzero(inside if size == 1 else inside & known.value.holds(hashes >> np.uint64(SHARD_BITS)))
+                    held = np.flatnonzero(inside if size == 1 else inside & holds(known.value, hashes >> np.uint64(SHARD_BITS)))
                     _, first, counts = np.unique(hashes[held], return_index=True, return_counts=True)
                     first = held[first]
                     yield pa.RecordBatch.from_arrays(
