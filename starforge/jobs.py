@@ -293,9 +293,15 @@ def audit_columns(spark, data_dir):
 
 
 def audit_join_counts(spark, data_dir):
-    """Build the fact once, without writing it, and return the counts taken on the way."""
-    tables, counts = _warehouse(spark, data_dir), JoinCounts()
-    events = wh.staged_tables(spark, _layers(spark, data_dir)[0])["events"]
+    """Build the fact once, without writing it, and return the counts taken on the way.
+
+    That runs in a session of its own: one that has observed anything can't be sent to
+    tasks any more, which some evaluators of models do.
+    """
+    _warehouse(spark, data_dir)
+    staging_root, presentation = _layers(spark, data_dir)
+    apart, counts = configure(spark.newSession()), JoinCounts()
+    events, tables = wh.staged_tables(apart, staging_root)["events"], wh.warehouse_tables(apart, presentation)
     fct.fact_pull_request(events, wh.fact_dims(tables), counts).write.format("noop").mode("overwrite").save()
     return spark.createDataFrame(counts.rows(), "stage_no int, stage string, rows bigint")
 
