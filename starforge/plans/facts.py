@@ -143,12 +143,6 @@ def fact_pull_request(events: DataFrame, dims: dict[str, DataFrame], counts: Joi
 
 # ---------------------------------------------------------------- file-change fact
 
-FILE_FACT_COLUMNS = (
-    "pk_id", "commit_id", "file_id", "branch_id", "organization_id", "author_id",
-    "committer_id", "repo_owner_id", "parent_ordinal", "additions", "deletions", "changes",
-    "bytes_changes", "file_status", "committed_at_date", "committed_at_time",
-    "committed_at_date_full", "committed_at_parent_date_full", "diferent_time_commit")
-
 FILE_CHANGE_KEY = ("pull_request_id", "commit_sha", "file_sha", "filename", "parent_sha")
 
 
