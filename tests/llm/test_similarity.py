@@ -88,6 +88,21 @@ def test_documents_with_shared_passages(docs):
             assert sum((part & other).values()) >= 0.8 * sum(part.values())
 
 
+def test_passages_with_a_word_more_less_or_changed(spark):
+    rng, rows = random.Random(8), []
+    word = lambda: f"w{rng.randrange(10**6)}"
+    for i in range(300):
+        passage = [word() for _ in range(56)]
+        other, middle = passage.copy(), rng.randrange(20, 36)
+        other[middle:middle + (i % 3 > 0)] = [word()] if i % 3 < 2 else []
+        rows += [(2 * i + k, " ".join([word() for _ in range(40)] + p + [word() for _ in range(40)]))
+                 for k, p in enumerate((passage, other))]
+    found = {r.doc_id: r.other_id for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i] == i ^ 1 for i in found)
+    for change in range(3):
+        assert sum(2 * i in found for i in range(change, 300, 3)) >= 90
+
+
 def leaks(text: str | None, items: list[tuple]) -> tuple:
     words, hits, found = words_of(text), set(), set()
     for item, passage in items:
