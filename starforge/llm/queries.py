@@ -96,11 +96,12 @@ def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place of every document in sequences of 2,048 words that hold no text twice."""
-    docs = documents(spark, data_dir, "doc_id", "text", "source").select(
-        "doc_id", "source", F.size(quality_rules.words(F.col("text"))).cast("long").alias("n_words"),
-        F.xxhash64("text").alias("copies"))
-    return packing.pack_documents(docs, "n_words", "source", "copies")
+    """Place of every document in sequences of 2,048 words that hold no two copies or near copies."""
+    docs = documents(spark, data_dir, "doc_id", "text", "source").withColumn(
+        "n_words", F.size(quality_rules.words(F.col("text"))).cast("long"))
+    # Copies meet when classes are named; dealing them out again lets each find other company.
+    docs = ngram_join.add_similar_classes(docs).select("doc_id", "source", "n_words", "class_id").repartition("doc_id")
+    return packing.pack_documents(docs, "n_words", "source", "class_id")
 
 
 def classify_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
