@@ -8,6 +8,11 @@ probability of each. Documents are then scored against that table in shards of
 bounded size, whose sums add up. A document is kept if its perplexity is not above
 a high quantile of the trusted documents of its language.
 
+A few words of abuse hardly change the perplexity of a long text. Given texts that are
+known to be unwanted, the table also marks telltale n-grams: those that stand in
+several of these texts and, for their number, in next to no trusted one. A document
+with two of them or more is not kept.
+
 Null texts and those with fewer characters than an n-gram have no perplexity and
 aren't kept. A language without trusted documents is held against those of all.
 Repeated rows get equal results; extra columns pass through.
@@ -18,6 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,13 +57,16 @@ def ngram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[inside], np.concatenate([[0], np.cumsum(inside)])[np.minimum(before, len(codes))]
 
 
-def ngram_counts(texts: DataFrame, text: str) -> DataFrame:
-    """(code, n) of all n-grams; each task adds up its own first."""
+def ngram_counts(texts: DataFrame, text: str, once: bool = False) -> DataFrame:
+    """(code, n) of all n-grams, or of the texts that hold them if ``once``; each task adds up its own first."""
     def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in stream:
             for part in slices(batch, text, SLICE):
-                new, n = np.unique(ngram_codes(part.column(text))[0], return_counts=True)
+                new, before = ngram_codes(part.column(text))
+                if once:
+                    new = np.concatenate([new[:0], *[np.unique(new[a:b]) for a, b in pairwise(before.tolist())]])
+                new, n = np.unique(new, return_counts=True)
                 codes, at = np.unique(np.concatenate([codes, new]), return_inverse=True)
                 counts = np.bincount(at, np.concatenate([counts, n]), len(codes)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
@@ -106,32 +115,57 @@ def ngram_chances(counts: DataFrame, wanted: DataFrame) -> DataFrame:
     return lower
 
 
+def telltale_ngrams(unwanted: DataFrame, counts: DataFrame, n_trusted: int, text: str,
+                    min_texts: int = 5, lift: float = 20) -> DataFrame:
+    """(code): n-grams in ``min_texts`` different unwanted texts, ``lift`` times as common there as in trusted text.
+
+    ``counts`` has the n-grams of the trusted texts, of which there are ``n_trusted``.
+    """
+    texts = cut_lineage(unwanted.select(text).dropDuplicates())
+    share = F.col("n_texts") / max(texts.count(), 1)
+    return (ngram_counts(texts, text, once=True).withColumnRenamed("n", "n_texts").filter(F.col("n_texts") >= min_texts)
+            .join(counts, "code", "left")
+            .filter(share >= lift * (F.coalesce("n", F.lit(0)) + 0.5) / max(n_trusted, 1)).select("code"))
+
+
 def score_perplexity(docs: DataFrame, chances: DataFrame, text: str, shard_rows: int = 4_000_000) -> DataFrame:
-    """Replaces the text by ``perplexity``; the table of chances goes to tasks shard by shard."""
+    """Replaces the text by ``perplexity`` and ``n_telltale``; the table of chances goes to tasks shard by shard.
+
+    ``chances`` may have a column ``telltale``, which marks the n-grams to count.
+    """
+    if "telltale" not in chances.columns:
+        chances = chances.withColumn("telltale", F.lit(False))
     shards = max(1, math.ceil(chances.count() / shard_rows))
-    kept = [f for f in docs.schema if f.name not in (text, "perplexity", "log_sum", "n_grams")]
-    out = docs.select(*[f.name for f in kept], text, F.lit(0.0).alias("log_sum"), F.lit(0).cast("long").alias("n_grams"))
+    kept = [f for f in docs.schema if f.name not in (text, "perplexity", "n_telltale", "log_sum", "n_grams")]
+    out = docs.select(*[f.name for f in kept], text, F.lit(0.0).alias("log_sum"), F.lit(0).cast("long").alias("n_grams"),
+                      F.lit(0).cast("long").alias("n_telltale"))
     for shard in range(shards):
         rows = chances.filter(F.pmod(F.xxhash64("code"), F.lit(shards)) == shard).toArrow().sort_by("code")
         shared = docs.sparkSession.sparkContext.broadcast(
-            (rows.column("code").to_numpy(), np.log(rows.column("chance").to_numpy()).astype(np.float32)))
+            (rows.column("code").to_numpy(), np.log(rows.column("chance").to_numpy()).astype(np.float32),
+             rows.column("telltale").to_numpy()))
         last = shard == shards - 1
 
         def score(stream: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
-            known, logs = shared.value
+            known, logs, telltale = shared.value
             for batch in stream:
                 for part in slices(batch, text, SLICE):
                     codes, before = ngram_codes(part.column(text))
-                    sums = part.column("log_sum").to_numpy().copy()
+                    sums, signs = (part.column(c).to_numpy().copy() for c in ("log_sum", "n_telltale"))
                     full = np.flatnonzero(np.diff(before))
                     if len(full) and len(known):
                         at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-                        found = np.where(known[at] == codes, logs[at], np.float32(0))
+                        held = known[at] == codes
+                        found = np.where(held, logs[at], np.float32(0))
+                        marks = np.flatnonzero(held & telltale[at])
+                        signs += np.diff(np.searchsorted(marks, before))
                         sums[full] += np.add.reduceat(found, before[full], dtype=np.float64)
-                    yield with_columns(part, text if last else "", log_sum=pa.array(sums), n_grams=pa.array(np.diff(before)))
+                    yield with_columns(part, text if last else "", log_sum=pa.array(sums),
+                                       n_grams=pa.array(np.diff(before)), n_telltale=pa.array(signs))
 
-        fields = [f for f in out.schema if f.name not in ("log_sum", "n_grams") and not (last and f.name == text)]
-        out = out.mapInArrow(score, StructType(fields).add("log_sum", DoubleType()).add("n_grams", LongType()))
+        fields = [f for f in out.schema if f.name not in ("log_sum", "n_grams", "n_telltale") and not (last and f.name == text)]
+        out = out.mapInArrow(score, StructType(fields).add("log_sum", DoubleType()).add("n_grams", LongType())
+                             .add("n_telltale", LongType()))
     return out.withColumn("perplexity", F.when(F.col("n_grams") > 0, F.exp(-F.col("log_sum") / F.col("n_grams")))
                           ).drop("log_sum", "n_grams")
 
@@ -149,17 +183,23 @@ def texts_of(docs: DataFrame, ids: DataFrame, doc_id: str, text: str, shard_rows
     return reduce(DataFrame.unionByName, found)
 
 
-def classify_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", lang: str = "lang",
-                     doc_id: str = "doc_id", quantile: float = 0.995) -> DataFrame:
-    """Replaces the text by ``perplexity``, ``max_perplexity`` (of its language) and ``kept``.
+def classify_quality(docs: DataFrame, trusted: DataFrame, unwanted: DataFrame | None = None, text: str = "text",
+                     lang: str = "lang", doc_id: str = "doc_id", quantile: float = 0.995,
+                     max_telltale: int = 1) -> DataFrame:
+    """Replaces the text by ``perplexity``, ``n_telltale``, ``max_perplexity`` (of its language) and ``kept``.
 
     ``trusted`` has the ids of the documents that the model learns from, in a column
-    named as in ``docs``.
+    named as in ``docs``, and ``unwanted`` those whose telltale n-grams mark others.
     """
     sure = trusted.select(F.col(doc_id).alias("sure_id")).distinct()
     is_sure = F.col(doc_id) == F.col("sure_id")
     counts = cut_lineage(ngram_counts(texts_of(docs, sure, doc_id, text), text))
     chances = ngram_chances(counts, ngram_counts(docs, text))
+    if unwanted is not None:
+        bad = unwanted.select(F.col(doc_id).alias("bad_id")).distinct()
+        marks = telltale_ngrams(texts_of(docs, bad, doc_id, text), counts, sure.count(), text)
+        chances = cut_lineage(chances.join(marks.withColumn("marked", F.lit(True)), "code", "left").select(
+            "code", "chance", F.coalesce("marked", F.lit(False)).alias("telltale")))
     scored = cut_lineage(score_perplexity(docs.drop("max_perplexity", "kept"), chances, text))
     known = scored.join(sure, is_sure, "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000)
@@ -167,4 +207,5 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", la
     everywhere = known.agg(limit).first()[0]
     return (scored.join(limits, F.col(lang).eqNullSafe(F.col("of")), "left")
             .withColumn("max_perplexity", F.coalesce("own", F.lit(everywhere).cast("double"))).drop("of", "own")
-            .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False))))
+            .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False))
+                        & (F.col("n_telltale") <= max_telltale)))

@@ -105,9 +105,10 @@ def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perplexity of every document under a model of those labelled good and not toxic."""
-    good = read_tables(spark, source_path(data_dir, "labels")).filter("quality = 1 AND toxic = 0")
-    return perplexity.classify_quality(documents(spark, data_dir, "doc_id", "text", "lang"), good)
+    """Perplexity of every document under a model of those labelled good and not toxic, and its signs of toxic text."""
+    labels = read_tables(spark, source_path(data_dir, "labels"))
+    return perplexity.classify_quality(documents(spark, data_dir, "doc_id", "text", "lang"),
+                                       labels.filter("quality = 1 AND toxic = 0"), labels.filter("toxic = 1"))
 
 
 def find_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,28 @@ def test_texts_by_id_in_shards(languages):
         assert sorted(r.doc_id for r in found.collect()) == list(range(0, 200, 3))
 
 
+def test_long_texts_with_few_words_of_abuse(languages, spark):
+    rng, texts = random.Random(6), {r.doc_id: r.text for r in languages.collect()}
+    # "grawlix" stands for an insult; the texts are made up.
+    rude = {i: texts[i].replace(" ", " grawlix ", 1) for i in range(0, 200, 4)}
+    rows = [(i, rude.get(i, t), "aa" if "ba" in t else "bb") for i, t in texts.items()]
+    every = spark.createDataFrame(rng.sample(rows, len(rows)), languages.schema)
+    seen = every.filter("doc_id < 120")
+    found = {r.doc_id: r for r in perplexity.classify_quality(
+        every, seen.filter("doc_id % 4 > 0"), seen.filter("doc_id % 4 = 0")).collect()}
+    assert not any(found[i].kept for i in rude)
+    assert not any(found[i].n_telltale for i in texts if i not in rude)
+
+
+def test_telltale_ngrams_need_several_different_texts(spark):
+    rows = [(t,) for t in ["same made-up text"] * 30 + ["rude one", "rude two", "rude 3", None, ""]]
+    bad = spark.createDataFrame(rows, "text string")
+    counts = perplexity.ngram_counts(spark.createDataFrame([("a good text",)], "text string"), "text")
+    found = perplexity.telltale_ngrams(bad, counts, 1000, "text", min_texts=3)
+    codes = perplexity.ngram_codes(pa.array(["rude "]))[0].tolist()
+    assert sorted(r.code for r in found.collect()) == sorted(codes)
+
+
 def test_noise_is_not_kept(languages, docs, no_docs):
     rng = random.Random(4)
     noise = [(1000 + i, "".join(rng.choices("#$%&xyz()0123", k=200)), "aa") for i in range(20)] + [(2000, None, "aa")]
