@@ -103,6 +103,21 @@ def test_passages_with_a_word_more_less_or_changed(spark):
         assert sum(2 * i in found for i in range(change, 300, 3)) >= 90
 
 
+def test_passages_of_which_many_other_texts_hold_a_part(spark):
+    rng, rows, pairs = random.Random(9), [], []
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    for i in range(60):
+        passage = words(50)
+        for held in [50, 50] + [45] * (2, 60)[i % 2]:
+            rows.append((len(rows), " ".join(words(20) + passage[:held] + words(20))))
+        pairs.append(len(rows) - 2 - (2, 60)[i % 2])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for block in (500, 25):
+        found = {(r.doc_id, r.start_word, r.end_word, r.other_id) for r in passages.shared_passages(docs, block=block).collect()}
+        assert all(any(d == a and o == b and s <= 20 and e >= 70 for d, s, e, o in found)
+                   for p in pairs for a, b in ((p, p + 1), (p + 1, p)))
+
+
 def leaks(text: str | None, items: list[tuple]) -> tuple:
     words, hits, found = words_of(text), set(), set()
     for item, passage in items:
