@@ -14,6 +14,7 @@ Null ids come first. Null texts count as empty; extra columns are ignored.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -38,7 +39,10 @@ MOST = int(COUNTS[-1])
 SELECTORS = np.array([COUNTS.tolist().index(n, 1) if n in COUNTS else 127 for n in range(1, MOST + 1)], np.int8)
 BLOCK = 256
 SEGMENT_IDS = 1 << 18
-AT_ONCE = 4096
+AT_ONCE = 256
+JOINED = 256
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 SEGMENTS = ("part int, part_start long, doc_ids array<long>, lengths array<long>, words binary, "
             "block_words array<int>, escapes array<long>")
@@ -102,27 +106,34 @@ class Encoder:
     the cut would matter, go to the tokenizer as a whole.
     """
 
-    def __init__(self, definition: str, remembered: int = 200_000):
+    def __init__(self, definition: str, remembered: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        ids = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(ids.values()) + 1, bool)  # ids of tokens that begin with a space
+        self.opens[[i for token, i in ids.items() if token.startswith(SPACE)]] = True
         self.known: dict[str, bytes] = {}
         self.remembered = remembered
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        out: list[bytes] = []
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), AT_ONCE):  # what the tokenizer returns is far larger than the ids
-            found = self.tokenizer.encode_batch_fast(texts[start:start + AT_ONCE], add_special_tokens=False)
-            out += [array("I", x.ids).tobytes() for x in found]
-        return out
+            for found in self.tokenizer.encode_batch_fast(texts[start:start + AT_ONCE], add_special_tokens=False):
+                yield array("I", found.ids).tobytes()
 
-    def pieces(self, keys: list[str]) -> list[bytes]:
+    def spaced(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece with a space in front; it holds no other. Many new ones go to the tokenizer as one text."""
         if len(self.known) > self.remembered:
             self.known.clear()
-        new = [k for k in keys if k not in self.known]
-        self.known.update(zip(new, self.encode(new), strict=True))
-        return [self.known[k] for k in keys]
+        new = [p for p in pieces if p not in self.known]
+        start = 0
+        for ids in self.encode([" " + " ".join(new[i:i + JOINED]) for i in range(0, len(new), JOINED)]):
+            cuts = [*(4 * np.flatnonzero(self.opens[np.frombuffer(ids, np.uint32)])).tolist(), len(ids)]
+            found = [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            self.known.update(zip(new[start:start + JOINED], found, strict=True))
+            start += JOINED
+        return [self.known[p] for p in pieces]
 
     def __call__(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end`` after each text, and the number of ids of each text."""
@@ -132,17 +143,20 @@ class Encoder:
         flat = split.flatten()
         later = flat.dictionary_encode()
         first = flat.take(pa.array(firsts)).dictionary_encode()
-        ordinary, opening = [d.dictionary.to_numpy(zero_copy_only=False).tolist() for d in (later, first)]
+        ordinary, opening = later.dictionary, first.dictionary
         code = later.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         code[firsts] = first.indices.to_numpy(zero_copy_only=False) + len(ordinary)
-        whole = np.array([not p or p[0].isspace() or p[-1].isspace() for p in ordinary + opening], bool)
+        every = pa.concat_arrays([ordinary, opening])
+        length, trimmed = [pc.binary_length(p).to_numpy() for p in (every, pc.utf8_trim_whitespace(every))]
+        whole = (length == 0) | (trimmed < length)
         odd = np.flatnonzero(np.add.reduceat(whole[code], firsts) > 0)
 
         # Texts that are encoded as a whole become one piece each; the end id is a piece of its own.
         keep = np.ones(len(texts), bool)
         keep[odd] = False
-        parts = self.pieces([" " + p for p in ordinary] + opening)
-        parts += self.encode(texts.take(pa.array(odd)).to_pylist()) + [np.array([end], np.uint32).tobytes()]
+        parts = self.spaced(ordinary.to_numpy(zero_copy_only=False).tolist())
+        parts += [*self.encode(opening.to_pylist()), *self.encode(texts.take(pa.array(odd)).to_pylist()),
+                  np.array([end], np.uint32).tobytes()]
         new_sizes = np.where(keep, sizes, 1) + 1
         begins = np.cumsum(new_sizes) - new_sizes
         order = np.full(int(new_sizes.sum()), len(parts) - 1)
@@ -152,7 +166,7 @@ class Encoder:
         order[begins[odd]] = len(ordinary) + len(opening) + np.arange(len(odd))
 
         table = np.frombuffer(b"".join(parts), np.uint32)
-        lengths = np.array([len(p) // 4 for p in parts])
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         starts = np.cumsum(lengths) - lengths
         counts = lengths[order]
         place = np.arange(int(counts.sum())) + np.repeat(starts[order] - (np.cumsum(counts) - counts), counts)
@@ -172,6 +186,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, doc_id: str = "doc_
              .select("doc_id", "text", F.spark_partition_id().alias("part")))
 
     def encode(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # other tasks need the other cores
         encoder, done = None, 0
         for batch in stream:
             encoder = encoder or Encoder(definition.value)

@@ -136,6 +136,26 @@ def test_token_files(spark, docs, tmp_path):
     assert ids == sorted(ids)
 
 
+def test_words_go_to_the_tokenizer_together():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    tokenizer, given = encoder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Watched()
+    texts = [" ".join(f"word{i * j}, 'll{i}é" for j in range(1, 100)) for i in range(50)]
+    ids, lengths = encoder(pa.array(texts), 0)
+    assert ids.tolist() == [i for t in texts for i in [*tokenizer.encode(t, add_special_tokens=False).ids, 0]]
+    assert len(lengths) == 50 and len(given) < 100
+
+
 def test_packing(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice([0, 5, 40, 90, 130, 250]), rng.choice(["a", "a", "b", None]), rng.randrange(40), "x") for i in range(500)]
